@@ -43,11 +43,14 @@ def trailing_window(sessions: DataFrame, window: RunWindow) -> DataFrame:
         & (F.col("end_time") < F.lit(window.end).cast("timestamp_ntz")))
 
 
-def live_sessions(sessions: DataFrame) -> DataFrame:
+def is_live() -> Column:
     """Neither cancelled nor deleted (null flags pass) and not taught by a substitute."""
-    return sessions.where(~F.col("canceled").eqNullSafe(True)
-                          & ~F.col("deleted").eqNullSafe(True)
-                          & F.col("sub_for").isNull())
+    return (~F.col("canceled").eqNullSafe(True) & ~F.col("deleted").eqNullSafe(True)
+            & F.col("sub_for").isNull())
+
+
+def live_sessions(sessions: DataFrame) -> DataFrame:
+    return sessions.where(is_live())
 
 
 def drop_missing_counts(sessions: DataFrame) -> DataFrame:

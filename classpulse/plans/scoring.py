@@ -33,9 +33,10 @@ class ScoringRun:
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  window: RunWindow = DEFAULT_WINDOW,
-                 settings: ScoringSettings = DEFAULT_SETTINGS):
+                 settings: ScoringSettings = DEFAULT_SETTINGS,
+                 tables: SessionTables | None = None):
         self.spark, self.window, self.settings = spark, window, settings
-        self.tables: SessionTables = read_tables(spark, data_dir)
+        self.tables: SessionTables = tables or read_tables(spark, data_dir)
         shared_root(spark)
 
     # Cleaning and pruning --------------------------------------------------------
