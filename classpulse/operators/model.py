@@ -22,6 +22,7 @@ effect it started from, the full-sample fit.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -175,35 +176,72 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
                                  F.lit(0.0))
         return frame.withColumn("_c", cell_effect)
 
-    for sweep in range(1, max_sweeps + 1):
-        fitted = weighted(rows)
-        margins = fitted.groupBy(REPLICATE, *small).agg(
+    jobs = 0
+
+    def sweep(current: dict[str, dict[tuple[int, str], float]]):
+        """One proportional-fitting sweep: returns the updated effects and, per
+        replicate, the largest relative gap between fitted and observed small-level
+        totals at ``current`` (the cell totals always match after the cell step)."""
+        nonlocal jobs
+        jobs += 1
+        model.small = current
+        margins = weighted(rows).groupBy(REPLICATE, *small).agg(
             F.sum(F.col("_n") * F.col("_c")).alias("d")).collect()
         d = {tuple(r[k] for k in [REPLICATE, *small]): float(r["d"]) for r in margins}
-        change = 0.0
+        updated = {f: dict(v) for f, v in current.items()}
+        gaps: dict[int, float] = defaultdict(float)
         for i, f in enumerate(small):
             denom: dict[tuple[int, str], float] = defaultdict(float)
+            fitted: dict[tuple[int, str], float] = defaultdict(float)
             for key, value in d.items():
-                others = 1.0
+                before, after = 1.0, 1.0
                 for j, g in enumerate(small):
                     if j != i:
-                        others *= effects[g].get((key[0], key[1 + j]), 1.0)
-                denom[(key[0], key[1 + i])] += value * others
+                        before *= current[g].get((key[0], key[1 + j]), 1.0)
+                        after *= updated[g].get((key[0], key[1 + j]), 1.0)
+                level = (key[0], key[1 + i])
+                fitted[level] += value * before * current[f].get(level, 1.0)
+                denom[level] += value * after
             for level, y in targets[f].items():
-                old = effects[f][level]
                 if y <= 0 or denom.get(level, 0.0) <= 0:
                     continue
-                new = y / denom[level]
-                if old > 0:
-                    change = max(change, abs(new / old - 1.0))
-                effects[f][level] = new
-        model.small = effects
-        if change <= tolerance or not small:
+                gaps[level[0]] = max(gaps[level[0]], abs(fitted[level] / y - 1.0))
+                updated[f][level] = y / denom[level]
+        return updated, gaps
+
+    def extrapolate(x0, x1, x2, reps):
+        """SQUAREM step (Varadhan and Roland, 2008) per replicate, in log effects."""
+        out = {f: dict(v) for f, v in x2.items()}
+        for rep in reps:
+            keys = [(f, k) for f in small for k in x0[f] if k[0] == rep and x0[f][k] > 0
+                    and x1[f][k] > 0 and x2[f][k] > 0]
+            r = [math.log(x1[f][k] / x0[f][k]) for f, k in keys]
+            v = [math.log(x2[f][k] / x1[f][k]) - a for (f, k), a in zip(keys, r)]
+            rn, vn = math.sqrt(sum(a * a for a in r)), math.sqrt(sum(b * b for b in v))
+            alpha = -1.0 if vn == 0 else min(-1.0, -rn / vn)
+            for (f, k), a, b in zip(keys, r, v):
+                out[f][k] = x0[f][k] * math.exp(-2 * alpha * a + alpha * alpha * b)
+        return out
+
+    x0 = effects
+    converged = not small
+    last_gap = math.inf
+    while not converged:
+        if jobs >= max_sweeps:
+            raise FitDidNotConverge(f"no convergence after {jobs} sweeps (gap {last_gap:.3g})")
+        x1, gaps0 = sweep(x0)
+        if max(gaps0.values(), default=0.0) <= tolerance:
             break
-    else:
-        raise FitDidNotConverge(f"no convergence after {max_sweeps} sweeps (change {change:.3g})")
+        x2, gaps1 = sweep(x1)
+        last_gap = max(gaps1.values(), default=0.0)
+        if last_gap <= tolerance:
+            x0 = x1
+            break
+        reps = [rep for rep, gap in gaps1.items() if gap > tolerance]
+        x0 = extrapolate(x0, x1, x2, reps)
+    model.small = x0
 
     final = weighted(rows).select(REPLICATE, *cell, "_c").unionByName(dead_cells)
     model.cells = final.groupBy(REPLICATE, *cell).agg(F.max("_c").alias("cell_effect"))
-    model.sweeps = sweep
+    model.sweeps = jobs
     return model
