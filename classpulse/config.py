@@ -56,7 +56,7 @@ class ScoringSettings:
     bias_low: Fraction = Fraction(1, 10)
     bias_high: Fraction = Fraction(9, 10)
     gate_share: Fraction = Fraction(1, 10)
-    tolerance: float = 1e-10
+    tolerance: float = 1e-13
     max_sweeps: int = 500
     round_digits: int = 9
 

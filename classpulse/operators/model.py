@@ -115,7 +115,7 @@ def _collect_small(df: DataFrame, keys: list[str], value: str) -> dict[tuple, fl
 
 def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
                 cell: Sequence[str] = CELL, start: FittedModel | None = None,
-                tolerance: float = 1e-10, max_sweeps: int = 500,
+                tolerance: float = 1e-13, max_sweeps: int = 500,
                 partitions: int | None = None) -> FittedModel:
     """Fit ``m[month] * c[cell] (* g[group] ...)`` to strata by proportional fitting.
 

@@ -29,6 +29,7 @@ def _cell(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "<null>"
+        v = round(v, 6) + 0.0
         return str(int(v)) if v == int(v) and abs(v) < 1e15 else f"{v:.6f}"
     if isinstance(v, (list, tuple)):
         return str([_cell(x) for x in v])
