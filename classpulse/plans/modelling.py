@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.operators import bias, bootstrap, report
+from classpulse.operators import bias, bootstrap, effects, report
 from classpulse.operators.model import CELL
 from classpulse.plans.scoring import ADJUSTED, MONTH, ScoringRun
 
@@ -142,3 +142,9 @@ def median_residual(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("_k") * F.col("head_count")).cast("double").alias("total_attendance"))
 
 
+
+
+def effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean coefficient and mean Wald p-value of every model term over the replicates."""
+    run = _run(spark, data_dir)
+    return effects.effect_summary(run.bootstrap_fit, run.bootstrap_strata)
