@@ -40,20 +40,36 @@ def dense_index(sessions: DataFrame, key: str = "session_id",
     return indexed, total
 
 
+def draw_counts(spark, total: int, replicates: int = 100, seed: int = 20190818,
+                rows_per_task: int = 2_000_000) -> DataFrame:
+    """``(_idx, replicate, weight)``: how often each dense index is drawn per replicate.
+
+    The result is hash-partitioned by ``_idx``, so joining it to indexed sessions on
+    ``_idx`` moves only the session side.
+    """
+    draws_total = replicates * total
+    parts = max(spark.sparkContext.defaultParallelism, -(-draws_total // rows_per_task))
+    draws = spark.range(0, draws_total, numPartitions=parts).select(
+        (F.col("id") / F.lit(total)).cast("int").alias(REPLICATE),
+        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_idx"))
+    return (draws.repartition(parts, "_idx").groupBy("_idx", REPLICATE)
+            .agg(F.count(F.lit(1)).cast("int").alias("weight")))
+
+
+def weighted_sessions(indexed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every (replicate, drawn session) with its weight and the session's columns."""
+    return counts.join(indexed, "_idx").drop("_idx")
+
+
 def bootstrap_weights(sessions: DataFrame, replicates: int = 100, seed: int = 20190818,
-                      key: str = "session_id", rows_per_task: int = 2_000_000) -> DataFrame:
+                      key: str = "session_id") -> DataFrame:
     """``(replicate, session_id, weight)`` for every session drawn at least once."""
     spark = sessions.sparkSession
     indexed, total = dense_index(sessions.select(key), key)
     if total == 0:
         return spark.createDataFrame([], f"{REPLICATE} int, {key} long, weight int")
-    draws_total = replicates * total
-    parts = max(spark.sparkContext.defaultParallelism, -(-draws_total // rows_per_task))
-    draws = spark.range(0, draws_total, numPartitions=parts).select(
-        (F.col("id") / F.lit(total)).cast("int").alias(REPLICATE),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_idx"))
-    counted = draws.groupBy(REPLICATE, "_idx").agg(F.count(F.lit(1)).cast("int").alias("weight"))
-    return counted.join(indexed, "_idx").select(REPLICATE, key, "weight")
+    counts = draw_counts(spark, total, replicates, seed)
+    return weighted_sessions(indexed, counts).select(REPLICATE, key, "weight")
 
 
 def replicate_coverage(strata: DataFrame, replicate_strata: DataFrame, replicates: int,

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULT_SETTINGS, DEFAULT_WINDOW, RunWindow, ScoringSettings
 from classpulse.operators import cleaning, outliers, versions
 from classpulse.plans.inputs import current, tables
-
-log = logging.getLogger(__name__)
+from classpulse.plans.scoring import ScoringRun
 
 
 def excluded_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +75,15 @@ def clean_sessions(spark: SparkSession, data_dir: str,
     return cleaned(spark, data_dir, window)
 
 
+def checkpointed_clean(spark: SparkSession, data_dir: str,
+                       window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Cleaned sessions written once to the checkpoint folder, for jobs that read them
+    several times (the vote reads them for frequencies, bands and tail medians)."""
+    return ScoringRun(spark, data_dir, window).clean
+
+
 def class_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.class_frequency(cleaned(spark, data_dir)).drop("_total")
+    return outliers.class_frequency(checkpointed_clean(spark, data_dir)).drop("_total")
 
 
 def _tail(clean: DataFrame, settings: ScoringSettings) -> DataFrame:
@@ -88,18 +92,18 @@ def _tail(clean: DataFrame, settings: ScoringSettings) -> DataFrame:
 
 def long_tail_classes(spark: SparkSession, data_dir: str,
                       settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _tail(cleaned(spark, data_dir), settings)
+    return _tail(checkpointed_clean(spark, data_dir), settings)
 
 
 def tail_sessions(spark: SparkSession, data_dir: str,
                   settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    clean = cleaned(spark, data_dir)
+    clean = checkpointed_clean(spark, data_dir)
     return outliers.tail_sessions(clean, _tail(clean, settings)).select("session_id", "class_name")
 
 
 def quantile_bands(spark: SparkSession, data_dir: str,
                    settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return outliers.quantile_bands(cleaned(spark, data_dir), settings.band_lower,
+    return outliers.quantile_bands(checkpointed_clean(spark, data_dir), settings.band_lower,
                                    settings.band_upper)
 
 
@@ -110,38 +114,28 @@ def _medians(clean: DataFrame, settings: ScoringSettings) -> DataFrame:
 
 def tail_medians(spark: SparkSession, data_dir: str,
                  settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _medians(cleaned(spark, data_dir), settings)
+    return _medians(checkpointed_clean(spark, data_dir), settings)
 
 
 def outlier_candidates(spark: SparkSession, data_dir: str,
                        settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return outliers.outlier_candidates(_medians(cleaned(spark, data_dir), settings),
+    return outliers.outlier_candidates(_medians(checkpointed_clean(spark, data_dir), settings),
                                        settings.round_digits)
 
 
 def outlier_vote(spark: SparkSession, data_dir: str,
                  settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    clean = cleaned(spark, data_dir)
+    clean = checkpointed_clean(spark, data_dir)
     return outliers.voted_out_classes(clean, settings.tail_share, settings.band_lower,
                                       settings.band_upper, settings.min_votes,
                                       settings.round_digits)
 
 
-def pruned(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW,
-           settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Cleaned sessions without the voted-out classes; the removed names are logged."""
-    clean = cleaned(spark, data_dir, window)
-    voted = outliers.voted_out_classes(clean, settings.tail_share, settings.band_lower,
-                                       settings.band_upper, settings.min_votes,
-                                       settings.round_digits)
-    removed = sorted(r["class_name"] for r in voted.collect())
-    log.warning("classes removed by the outlier vote: %s", removed)
-    names = spark.createDataFrame([(n,) for n in removed], "class_name string")
-    return outliers.prune_rare_outliers(clean, names)
-
-
 def prune_rare_outliers(spark: SparkSession, data_dir: str,
                         window: RunWindow = DEFAULT_WINDOW,
                         settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Cleaned sessions with every session of the voted-out rare classes removed."""
-    return pruned(spark, data_dir, window, settings)
+    """Cleaned sessions with every session of the voted-out rare classes removed.
+
+    The removed class names are logged.
+    """
+    return ScoringRun(spark, data_dir, window, settings).pruned
