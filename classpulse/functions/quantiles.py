@@ -48,3 +48,4 @@ def approx_median(value: str | Column, accuracy: int = 10_000) -> Column:
 def rounded(c: str | Column, digits: int) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.round(col, digits)
+

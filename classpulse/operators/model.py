@@ -242,6 +242,7 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
     model.small = x0
 
     final = weighted(rows).select(REPLICATE, *cell, "_c").unionByName(dead_cells)
-    model.cells = final.groupBy(REPLICATE, *cell).agg(F.max("_c").alias("cell_effect"))
+    model.cells = (final.groupBy(REPLICATE, *cell).agg(F.max("_c").alias("cell_effect"))
+                   .checkpoint(eager=True))
     model.sweeps = jobs
     return model

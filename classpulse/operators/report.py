@@ -75,6 +75,32 @@ def residual_counts(modelled: DataFrame, strata_cols: Sequence[str]) -> DataFram
         F.count(F.lit(1)).alias("_k"))
 
 
+def grain_members(counts: DataFrame, grains: dict[str, list[str]],
+                  carry: Sequence[str]) -> DataFrame:
+    """One row per (grain group, row of ``counts``) with ``type`` and a group id.
+
+    The grains are expanded on the pre-counted rows, which are far fewer than
+    (session, replicate) pairs. The id is two independent 64-bit hashes of the grain
+    and its keys (``_gid``, ``_gid2``), so later aggregates key on two longs and a
+    collision is negligible even for billions of groups.
+    """
+    parts = []
+    for name, grain in grains.items():
+        full = F.lit(True)
+        for k in grain:
+            full = full & F.col(k).isNotNull()
+        gid = F.xxhash64(F.lit(name), *[F.col(k) for k in grain])
+        gid2 = F.xxhash64(F.lit(f"{name}/second"), *[F.col(k) for k in grain])
+        keys = [F.col(k) if k in grain else F.lit(None).cast(counts.schema[k].dataType).alias(k)
+                for k in ALL_KEYS]
+        parts.append(counts.where(full).select(F.lit(name).alias("type"), gid.alias("_gid"),
+                                               gid2.alias("_gid2"), *keys, *carry))
+    members = parts[0]
+    for part in parts[1:]:
+        members = members.unionByName(part)
+    return members
+
+
 def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
                             strata_cols: Sequence[str], grains: dict[str, list[str]],
                             bootstrap: bool) -> DataFrame:
@@ -86,21 +112,24 @@ def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
     mean residual; ``mar_range`` is the mean across replicates of the largest minus
     the smallest residual.
     """
-    scored = (counts.join(expected, list(strata_cols))
-              .withColumn("_v", F.col("head_count") - F.col("expected")))
-    pooled = by_grains(scored, grains, [
-        F.percentile("_v", F.lit(0.5), F.col("_k")).alias("mar"),
-        (F.max("_v") - F.min("_v")).alias("_spread")])
-    if not bootstrap:
-        return pooled.withColumnRenamed("_spread", "mar_range")
-    per_rep = by_grains(scored, grains, [
+    members = grain_members(counts, grains, [*strata_cols, "head_count", "_k"])
+    gid = ["_gid", "_gid2"]
+    keys = members.select("type", *gid, *ALL_KEYS).distinct()
+    rep = [REPLICATE] if bootstrap else []
+    scored = (members.select(*gid, *strata_cols, "head_count", "_k")
+              .join(expected.select(*rep, *strata_cols, "expected"), list(strata_cols))
+              .select(*gid, *rep, (F.col("head_count") - F.col("expected")).alias("_v"), "_k"))
+    pooled = scored.groupBy(*gid).agg(F.percentile("_v", F.lit(0.5), F.col("_k")).alias("mar"))
+    per_rep = scored.groupBy(*gid, *rep).agg(
         (F.sum(F.col("_k") * F.col("_v")) / F.sum("_k")).alias("_mean"),
-        (F.max("_v") - F.min("_v")).alias("_range")], extra=[REPLICATE])
-    spread = per_rep.groupBy("type", *ALL_KEYS).agg(
-        F.percentile("_mean", F.lit(0.05)).alias("mar_p05"),
-        F.percentile("_mean", F.lit(0.95)).alias("mar_p95"),
-        F.avg("_range").alias("mar_range"))
-    return join_on_keys(pooled.drop("_spread"), spread)
+        (F.max("_v") - F.min("_v")).alias("_range"))
+    spread = per_rep.groupBy(*gid).agg(F.avg("_range").alias("mar_range"))
+    stats = pooled.join(spread, gid)
+    if bootstrap:
+        interval = per_rep.groupBy(*gid).agg(F.percentile("_mean", F.lit(0.05)).alias("mar_p05"),
+                                             F.percentile("_mean", F.lit(0.95)).alias("mar_p95"))
+        stats = stats.join(interval, gid)
+    return keys.join(stats, gid).drop(*gid)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -138,7 +138,8 @@ class ScoringRun:
         """Expected count of every stratum in every replicate."""
         reps = F.explode(F.sequence(F.lit(0), F.lit(self.settings.replicates - 1)))
         grid = strata.select(*factors, *CELL).select(reps.alias(REPLICATE), *factors, *CELL)
-        return model.expected(grid, fallback=start).select(REPLICATE, *factors, *CELL, "expected")
+        expected = model.expected(grid, fallback=start)
+        return expected.select(REPLICATE, *factors, *CELL, "expected").checkpoint(eager=True)
 
     @cached_property
     def weekly_scores(self) -> DataFrame:
