@@ -148,3 +148,18 @@ def effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coefficient and mean Wald p-value of every model term over the replicates."""
     run = _run(spark, data_dir)
     return effects.effect_summary(run.bootstrap_fit, run.bootstrap_strata)
+
+
+def weekly_chain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap scores of the whole chain per week: the report's week-only grain.
+
+    One row per week with median attendance, the median residual pooled over all
+    modelled sessions and replicates, its 90% interval across replicates, the mean
+    residual spread, sessions and total attendance.
+    """
+    run = _run(spark, data_dir)
+    expected = run.replicate_expected(run.bootstrap_fit, run.full_fit, run.strata, MONTH)
+    rows = report.weekly_report(run.modelled, expected, [*MONTH, *CELL], bootstrap=True,
+                                grains={"week": ["week"]})
+    return rows.select("month", "week", "median_attendance", "mar", "mar_p05", "mar_p95",
+                       "mar_range", "num_sessions", "total_attendance")

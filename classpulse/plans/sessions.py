@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from classpulse.functions import buckets, calendar
 from classpulse.operators import cleaning, validation, versions
 from classpulse.plans.inputs import current, tables
+from classpulse.session import fresh_path
 
 # Cut-off of the example refresh: sessions changed on or after it are redone.
 DEFAULT_CHANGE_CUTOFF = datetime(2026, 12, 1)
@@ -37,9 +38,18 @@ def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.late_versions(tables(spark, data_dir).sessions)
 
 
-def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field checks of every distinct saved version."""
-    return validation.validate_versions(tables(spark, data_dir).sessions)
+def validate_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Field checks of every distinct saved version.
+
+    Failing versions (with their problems) go to ``<root>/quarantine`` and passing
+    ones to ``<root>/checked``, both Parquet; returns the check of every version.
+    """
+    root = root or fresh_path(spark, "validated-sessions")
+    checked = validation.checked_versions(tables(spark, data_dir).sessions).checkpoint(eager=True)
+    failing = F.size("problems") > 0
+    checked.where(failing).write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.where(~failing).drop("problems").write.mode("overwrite").parquet(f"{root}/checked")
+    return checked.select("session_id", "version", (~failing).alias("valid"), "problems")
 
 
 def changed_weeks_since(spark: SparkSession, data_dir: str,

@@ -100,3 +100,16 @@ def test_positive_ratio_counts_rows(run):
     detail = run.full_fit_report.where(F.col("type") == "classDetail")
     ratio = bias.positive_ratio(detail)
     assert ratio.agg(F.sum("detail_rows")).first()[0] == detail.count()
+
+
+def test_week_grain_matches_session_totals(run):
+    from classpulse.operators import report
+    from classpulse.plans.scoring import MONTH
+    from classpulse.operators.model import CELL
+    expected = run.replicate_expected(run.bootstrap_fit, run.full_fit, run.strata, MONTH)
+    weeks = report.weekly_report(run.modelled, expected, [*MONTH, *CELL], bootstrap=True,
+                                 grains={"week": ["week"]})
+    got = {r["week"]: r["num_sessions"] for r in weeks.collect()}
+    want = {r["week"]: r["count"] for r in run.modelled.groupBy("week").count().collect()}
+    assert got == want
+    assert weeks.where(F.col("mar_p05") > F.col("mar_p95")).count() == 0
