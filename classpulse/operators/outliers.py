@@ -30,17 +30,41 @@ def class_frequency(clean: DataFrame) -> DataFrame:
             .withColumn("_total", F.lit(total).cast("bigint")))
 
 
+def running_totals(df: DataFrame, value: str, order: list[F.Column],
+                   rows_per_task: int = 1_000_000) -> DataFrame:
+    """Add ``running``: the sum of ``value`` over this row and every row before it in
+    ``order``, as a distributed prefix sum.
+
+    The rows are range-partitioned in that order, each range's total is collected
+    (one number per range), and a window within each range adds its offset, so no
+    task holds more than about ``rows_per_task`` rows.
+    """
+    spark = df.sparkSession
+    parts = max(1, -(-df.count() // rows_per_task))
+    ranged = (df.repartitionByRange(parts, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    totals = sorted((r["_range"], r["t"]) for r in
+                    ranged.groupBy("_range").agg(F.sum(value).alias("t")).collect())
+    offsets, acc = [], 0
+    for part, total in totals:
+        offsets.append((int(part), int(acc)))
+        acc += total
+    offset_df = F.broadcast(spark.createDataFrame(offsets, "_range int, _offset bigint"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(offset_df, "_range")
+            .withColumn("running", F.col("_offset") + F.sum(value).over(within))
+            .drop("_range", "_offset"))
+
+
 def long_tail_classes(frequency: DataFrame, tail_share: Fraction = Fraction(95, 100)) -> DataFrame:
     """Classes past the point where the most frequent ones cover ``tail_share`` of N.
 
     Ordered by sessions descending, ties by name in code-point order; the class that
-    crosses the line is included. The comparison is made in integers. The running
-    sum is a window over the class table (one row per distinct class name), never
-    over sessions.
+    crosses the line is included. The comparison is made in integers.
     """
-    w = (Window.orderBy(F.col("sessions").desc(), F.col("class_key").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = frequency.withColumn("running", F.sum("sessions").over(w))
+    running = running_totals(frequency, "sessions",
+                             [F.col("sessions").desc(), F.col("class_key").asc()])
     num, den = tail_share.numerator, tail_share.denominator
     return (running.where(F.col("running") * F.lit(den) > F.col("_total") * F.lit(num))
             .select("class_key", "sessions", "running"))

@@ -55,3 +55,17 @@ def test_rare_extreme_class_is_voted_out(spark):
     assert [r["class_name"] for r in voted.collect()] == ["Rare Big"]
     kept = outliers.prune_rare_outliers(clean_rows(spark, rows), voted)
     assert kept.count() == 201
+
+
+def test_running_totals_across_ranges(spark):
+    from pyspark.sql import functions as F
+    rows = [(f"k{i:03d}", int(n)) for i, n in enumerate([5, 3, 3, 9, 1, 7, 3, 2, 8, 4] * 7)]
+    df = spark.createDataFrame(rows, "class_key string, sessions bigint")
+    order = [F.col("sessions").desc(), F.col("class_key").asc()]
+    got = {r["class_key"]: r["running"] for r in
+           outliers.running_totals(df, "sessions", order, rows_per_task=9).collect()}
+    acc, want = 0, {}
+    for key, n in sorted(rows, key=lambda r: (-r[1], r[0])):
+        acc += n
+        want[key] = acc
+    assert got == want
