@@ -52,7 +52,7 @@ class ScoringSettings:
     band_upper: float = 0.9
     min_votes: int = 3
     replicates: int = 100
-    seed: int = 20190818
+    seed: int = 7919
     bias_low: Fraction = Fraction(1, 10)
     bias_high: Fraction = Fraction(9, 10)
     gate_share: Fraction = Fraction(1, 10)

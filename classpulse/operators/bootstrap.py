@@ -40,7 +40,7 @@ def dense_index(sessions: DataFrame, key: str = "session_id",
     return indexed, total
 
 
-def draw_counts(spark, total: int, replicates: int = 100, seed: int = 20190818,
+def draw_counts(spark, total: int, replicates: int = 100, seed: int = 7919,
                 rows_per_task: int = 2_000_000) -> DataFrame:
     """``(_idx, replicate, weight)``: how often each dense index is drawn per replicate.
 
@@ -61,7 +61,7 @@ def weighted_sessions(indexed: DataFrame, counts: DataFrame) -> DataFrame:
     return counts.join(indexed, "_idx").drop("_idx")
 
 
-def bootstrap_weights(sessions: DataFrame, replicates: int = 100, seed: int = 20190818,
+def bootstrap_weights(sessions: DataFrame, replicates: int = 100, seed: int = 7919,
                       key: str = "session_id") -> DataFrame:
     """``(replicate, session_id, weight)`` for every session drawn at least once."""
     spark = sessions.sparkSession

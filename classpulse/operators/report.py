@@ -123,12 +123,11 @@ def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
     per_rep = scored.groupBy(*gid, *rep).agg(
         (F.sum(F.col("_k") * F.col("_v")) / F.sum("_k")).alias("_mean"),
         (F.max("_v") - F.min("_v")).alias("_range"))
-    spread = per_rep.groupBy(*gid).agg(F.avg("_range").alias("mar_range"))
-    stats = pooled.join(spread, gid)
+    across = [F.avg("_range").alias("mar_range")]
     if bootstrap:
-        interval = per_rep.groupBy(*gid).agg(F.percentile("_mean", F.lit(0.05)).alias("mar_p05"),
-                                             F.percentile("_mean", F.lit(0.95)).alias("mar_p95"))
-        stats = stats.join(interval, gid)
+        across += [F.percentile("_mean", F.lit(0.05)).alias("mar_p05"),
+                   F.percentile("_mean", F.lit(0.95)).alias("mar_p95")]
+    stats = pooled.join(per_rep.groupBy(*gid).agg(*across), gid)
     return keys.join(stats, gid).drop(*gid)
 
 
