@@ -47,3 +47,9 @@ def day_name(ts: str | Column = "start_time") -> Column:
 def is_workday(ts: str | Column = "start_time") -> Column:
     """Monday to Friday (``dayofweek`` is 1 for Sunday and 7 for Saturday)."""
     return F.dayofweek(_col(ts)).between(2, 6)
+
+
+def parse_us_date(text: str | Column) -> Column:
+    """Parse ``month-day-year`` text (``8-5-2019``, ``08-05-2019``) as a timestamp;
+    impossible dates and other text give null."""
+    return F.try_to_timestamp(_col(text), F.lit("M-d-yyyy")).cast("timestamp_ntz")

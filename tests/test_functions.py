@@ -77,3 +77,9 @@ def test_nan_head_count_is_null_on_load(spark, tmp_path):
     got = sorted(r[0] for r in read_sessions(spark, path).select(
         F.coalesce("head_count", F.lit(-99.0))).collect())
     assert got == [-99.0, 12.0]
+
+
+def test_parse_us_date(spark):
+    df = spark.createDataFrame([("8-5-2019",), ("02-30-2019",), ("junk",), (None,)], "t string")
+    got = [r[0] for r in df.select(calendar.parse_us_date("t")).collect()]
+    assert got == [datetime(2019, 8, 5), None, None, None]
