@@ -113,3 +113,19 @@ def test_week_grain_matches_session_totals(run):
     want = {r["week"]: r["count"] for r in run.modelled.groupBy("week").count().collect()}
     assert got == want
     assert weeks.where(F.col("mar_p05") > F.col("mar_p95")).count() == 0
+
+
+def test_both_gate_branches(spark, small_dir):
+    from dataclasses import replace
+    from fractions import Fraction
+    from classpulse.config import DEFAULT_SETTINGS
+    key = ["type", "branch_id", "week", "slot", "class_name", "class_type", "instructor"]
+    opened = ScoringRun(spark, small_dir, settings=replace(DEFAULT_SETTINGS, gate_share=Fraction(0)))
+    assert opened.gate(opened.weekly_scores).first()["refit"]
+    refit = opened.performance_report
+    assert refit.count() == opened.weekly_scores.count()
+    assert refit.select(*key, "num_sessions").exceptAll(
+        opened.weekly_scores.select(*key, "num_sessions")).count() == 0
+    closed = ScoringRun(spark, small_dir, settings=replace(DEFAULT_SETTINGS, gate_share=Fraction(2)))
+    assert not closed.gate(closed.weekly_scores).first()["refit"]
+    assert closed.performance_report.exceptAll(closed.weekly_scores).count() == 0
