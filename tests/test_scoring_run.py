@@ -50,7 +50,7 @@ def test_full_fit_report_totals_agree_across_grains(run):
     assert report.where(F.col("mar_range") < 0).count() == 0
 
 
-def test_bootstrap_weights_contract(run):
+def test_bootstrap_weights_sum_to_the_session_count(run):
     n = run.modelled.count()
     per_rep = run.weights.groupBy("replicate").agg(F.sum("weight").alias("s")).collect()
     assert len(per_rep) == run.settings.replicates
