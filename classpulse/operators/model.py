@@ -9,11 +9,14 @@ total ``y`` of each stratum, and the maximum-likelihood fit is the one whose
 expected totals match the observed totals of every level of every factor.
 
 The fit is iterative proportional fitting (Deming and Stephan, 1940) run as Spark
-jobs. Strata are hash-partitioned by ``(replicate, cell)`` once and checkpointed, so a
-sweep needs no shuffle of the strata: each cell's effect is a window sum within its
-partition, and the month (and group) effects, one value per replicate and level,
-are updated on the driver from a small aggregate. Many replicates are fitted in the
-same jobs.
+jobs. The strata are collapsed once into one checkpointed row per
+``(replicate, cell)`` that holds the cell's head-count total and a map from each of
+its month (and group) levels to that stratum's session count; the map has at most
+months x groups entries. A sweep computes every cell's effect within its own row,
+against a broadcast map of the small-factor effects per replicate, and the only
+shuffle is the aggregate of fitted totals per (replicate, level), a few numbers per
+replicate. The month (and group) effects are updated on the driver from that
+aggregate, with SQUAREM extrapolation. Many replicates are fitted in the same jobs.
 
 Levels whose head-count total is 0 or less get expected 0 and are left out of the
 other sums. In a bootstrap replicate a level that drew no sessions keeps the
@@ -27,12 +30,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL = ["room_key", "hour_group", "weekday_group"]
 REPLICATE = "replicate"
+# Joins the small-factor values of a stratum into one level key (unit separator).
+LEVEL_SEP = "\u001f"
 
 
 class FitDidNotConverge(RuntimeError):
@@ -115,8 +120,7 @@ def _collect_small(df: DataFrame, keys: list[str], value: str) -> dict[tuple, fl
 
 def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
                 cell: Sequence[str] = CELL, start: FittedModel | None = None,
-                tolerance: float = 1e-13, max_sweeps: int = 500,
-                partitions: int | None = None) -> FittedModel:
+                tolerance: float = 1e-13, max_sweeps: int = 500) -> FittedModel:
     """Fit ``m[month] * c[cell] (* g[group] ...)`` to strata by proportional fitting.
 
     ``strata`` has the factor columns, ``sessions`` and ``head_count_total``, and
@@ -132,31 +136,43 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
     rows = rows.select(REPLICATE, *small, *cell,
                        F.col("sessions").cast("double").alias("_n"),
                        F.col("head_count_total").cast("double").alias("_y"))
-    nparts = partitions or spark.sparkContext.defaultParallelism
-    rows = (rows.repartition(nparts, REPLICATE, *cell)
-            .sortWithinPartitions(REPLICATE, *cell))
-    by_cell = Window.partitionBy(REPLICATE, *cell)
 
     # Levels whose head-count total is 0 or less are inactive: expected 0.
     small_totals = {f: _collect_small(rows.groupBy(REPLICATE, f).agg(F.sum("_y").alias("y")),
                                       [REPLICATE, f], "y") for f in small}
     inactive = {f: {k for k, v in tot.items() if v <= 0} for f, tot in small_totals.items()}
-    active = F.sum("_y").over(by_cell) > 0
+    usable = F.lit(True)
     for f in small:
-        dead = [level for (_, level) in inactive[f]]
-        if dead:
+        if inactive[f]:
             bad = spark.createDataFrame([(int(r), lv) for (r, lv) in inactive[f]],
                                         f"{REPLICATE} int, {f} string").withColumn(f"_dead_{f}", F.lit(True))
             rows = rows.join(F.broadcast(bad), [REPLICATE, f], "left")
-            active = active & F.col(f"_dead_{f}").isNull()
-    rows = rows.withColumn("_active", active).select(
-        REPLICATE, *small, *cell, "_n", "_y", "_active").checkpoint(eager=True)
-    dead_cells = (rows.where(~F.col("_active")).select(REPLICATE, *cell).distinct()
-                  .withColumn("_c", F.lit(0.0)))
-    rows = rows.where(F.col("_active")).drop("_active")
-
-    targets = {f: _collect_small(rows.groupBy(REPLICATE, f).agg(F.sum("_y").alias("y")),
-                                 [REPLICATE, f], "y") for f in small}
+            usable = usable & F.col(f"_dead_{f}").isNull()
+
+    # One row per (replicate, cell): its totals and, per small-factor level, the
+    # session count and head count of its stratum (at most months x groups entries).
+    level = F.concat_ws(LEVEL_SEP, *[F.col(f) for f in small]) if small else F.lit("")
+
+    def entry(value: str) -> F.Column:
+        return F.when(usable, F.struct(level.alias("k"), F.col(value).alias("v")))
+
+    per_cell = (rows.groupBy(REPLICATE, *cell)
+                .agg(F.sum("_y").alias("_yall"), F.sum(F.when(usable, F.col("_y"))).alias("_yc"),
+                     F.map_from_entries(F.collect_list(entry("_n"))).alias("_nmap"),
+                     F.map_from_entries(F.collect_list(entry("_y"))).alias("_ymap"))
+                .withColumn("_active", (F.col("_yall") > 0) & (F.coalesce("_yc", F.lit(0.0)) > 0))
+                .checkpoint(eager=True))
+    active_cells = per_cell.where(F.col("_active"))
+
+    level_totals = (active_cells.select(REPLICATE, F.explode("_ymap").alias("k", "y"))
+                    .groupBy(REPLICATE, "k").agg(F.sum("y").alias("y")).collect())
+    level_keys: dict[int, list[str]] = defaultdict(list)
+    targets: dict[str, dict[tuple[int, str], float]] = {f: defaultdict(float) for f in small}
+    for r in level_totals:
+        rep, key = r[REPLICATE], r["k"]
+        level_keys[rep].append(key)
+        for f, value in zip(small, key.split(LEVEL_SEP) if small else []):
+            targets[f][(rep, value)] += float(r["y"])
     effects: dict[str, dict[tuple[int, str], float]] = {}
     for f in small:
         init = start.small.get(f, {}) if start is not None else {}
@@ -167,14 +183,28 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
 
     model = FittedModel(effects, None, cell, 0)
 
-    def weighted(frame: DataFrame) -> DataFrame:
-        w = F.col("_n")
-        for f in small:
-            frame = frame.join(model.small_frame(spark, f), [REPLICATE, f], "left")
-            w = w * F.coalesce(F.col(f"_{f}_effect"), F.lit(1.0))
-        cell_effect = F.coalesce(F.try_divide(F.sum("_y").over(by_cell), F.sum(w).over(by_cell)),
-                                 F.lit(0.0))
-        return frame.withColumn("_c", cell_effect)
+    def level_effects(current) -> DataFrame:
+        """Per replicate, a map from level key to the product of its small effects."""
+        out = []
+        for rep, keys in level_keys.items():
+            products = {}
+            for key in keys:
+                product = 1.0
+                for f, value in zip(small, key.split(LEVEL_SEP) if small else []):
+                    product *= current[f].get((rep, value), 1.0)
+                products[key] = product
+            out.append((int(rep), products))
+        return F.broadcast(spark.createDataFrame(
+            out, f"{REPLICATE} int, _emap map<string, double>"))
+
+    def with_cell_effects(current) -> DataFrame:
+        """Each active cell's effect given the small effects, computed within its row."""
+        weight = F.aggregate(
+            F.map_entries("_nmap"), F.lit(0.0),
+            lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at("_emap", e["key"]),
+                                                         F.lit(1.0)))
+        return (active_cells.join(level_effects(current), REPLICATE, "left")
+                .withColumn("_c", F.coalesce(F.try_divide(F.col("_yc"), weight), F.lit(0.0))))
 
     jobs = 0
 
@@ -185,9 +215,12 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
         nonlocal jobs
         jobs += 1
         model.small = current
-        margins = weighted(rows).groupBy(REPLICATE, *small).agg(
-            F.sum(F.col("_n") * F.col("_c")).alias("d")).collect()
-        d = {tuple(r[k] for k in [REPLICATE, *small]): float(r["d"]) for r in margins}
+        margins = (with_cell_effects(current)
+                   .select(REPLICATE, "_c", F.explode("_nmap").alias("k", "n"))
+                   .groupBy(REPLICATE, "k").agg(F.sum(F.col("n") * F.col("_c")).alias("d"))
+                   .collect())
+        d = {(r[REPLICATE], *(r["k"].split(LEVEL_SEP) if small else [])): float(r["d"])
+             for r in margins}
         updated = {f: dict(v) for f, v in current.items()}
         gaps: dict[int, float] = defaultdict(float)
         for i, f in enumerate(small):
@@ -241,8 +274,8 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
         x0 = extrapolate(x0, x1, x2, reps)
     model.small = x0
 
-    final = weighted(rows).select(REPLICATE, *cell, "_c").unionByName(dead_cells)
-    model.cells = (final.groupBy(REPLICATE, *cell).agg(F.max("_c").alias("cell_effect"))
-                   .checkpoint(eager=True))
+    dead = per_cell.where(~F.col("_active")).select(REPLICATE, *cell, F.lit(0.0).alias("_c"))
+    final = with_cell_effects(x0).select(REPLICATE, *cell, "_c").unionByName(dead)
+    model.cells = final.withColumnRenamed("_c", "cell_effect").checkpoint(eager=True)
     model.sweeps = jobs
     return model
