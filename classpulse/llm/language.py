@@ -113,7 +113,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                       ambiguous_below: float = 0.1) -> DataFrame:
+                       ambiguous_below: float = 0.03) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``ambiguous`` beside ``row``, the input row.
 
     A text that is null or has no letter is ``und`` with score 0. ``ambiguous`` marks it
