@@ -41,7 +41,7 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer: str | None = No
                         end_id=0)
     index = read_index(spark, path)
     files = max(1, index.select("file").distinct().count())
-    in_order = index.repartition(files, "file").sortWithinPartitions("file", "offset")
+    in_order = index.repartitionByRange(files, "file").sortWithinPartitions("file", "offset")
     return read_token_records(in_order, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
