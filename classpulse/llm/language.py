@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ TO_LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(
 EXHAUSTIVE = 6
 SMOOTHING = 0.5
 # Bytes of a text whose trigrams are counted at once.
-COUNT_SLICE = 1 << 22
+COUNT_SLICE = 1 << 20
 
 
 def trigram_counts(text: str, buckets: int) -> np.ndarray:
@@ -86,8 +85,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                held[lang] = held.get(lang, 0) + trigram_counts(text, buckets)
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held[lang] = held.get(lang, 0) + trigram_counts(text.as_py(), buckets)
         for lang, counts in held.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -121,9 +120,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
+                                           pa.array([f[1] for f in found], pa.float64())],
+                                          ["lang_pred", "score"])
 
     return (docs.select(F.struct("*").alias("row"), predict(F.col(text_col)).alias("found"))
             .select("row", "found.lang_pred", "found.score",

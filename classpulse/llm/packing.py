@@ -14,7 +14,7 @@ from classpulse.llm.tokens import text_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids binary"
 # Bytes of token ids handed to Spark at once.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,

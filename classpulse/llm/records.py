@@ -27,7 +27,7 @@ MASK_DELTA = 0xA282EAD8
 INDEX_SCHEMA = ("doc_id long, file string, offset long, length long, n_tokens long, "
                 "tokens_before long")
 # Bytes of token ids handed to Spark at once.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 class CorruptRecord(ValueError):

@@ -27,8 +27,8 @@ MARKS = r"[!-&(-/:-@\[-`{-~]*"
 PARTS = rf"\A(?P<a> ?\pL+)(?P<b>{MARKS})(?:(?P<c>\n)(?P<d>\pL+)(?P<e>{MARKS}))?\z"
 # Pieces remembered per Python worker, about 50 MB.
 MAX_REMEMBERED = 1_000_000
-# Bytes of text encoded at once.
-SLICE_BYTES = 16_000_000
+# Bytes of text encoded at once; working memory is about twelve times that.
+SLICE_BYTES = 5_000_000
 # Encodings held at once while new pieces are encoded.
 ENCODE_SLICE = 20_000
 
@@ -49,9 +49,9 @@ class IdTable:
         """The runs of these codes end to end, and the length of each."""
         lengths = self.lengths[codes]
         ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.flat[np.arange(total) + np.repeat(
-            self.starts[codes] - ends + lengths, lengths)], lengths
+        places = np.repeat((self.starts[codes] - ends + lengths).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.flat[places], lengths
 
     def extended(self, flat: np.ndarray, lengths: np.ndarray) -> IdTable:
         return IdTable(np.concatenate([self.flat, flat]), np.concatenate([self.lengths, lengths]))
@@ -73,14 +73,14 @@ class TextEncoder:
         """The ids of each text; a null text counts as empty."""
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         out, at = [], 0
         while at < len(texts):
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES)))
-            out += self._encode(texts.slice(at, to - at).cast(pa.string()))
+            out += self._encode(pc.fill_null(texts.slice(at, to - at), "").cast(pa.string()))
             at = to
+        pa.default_memory_pool().release_unused()
         return out
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -92,7 +92,7 @@ class TextEncoder:
                      pa.list_(pa.string()))])
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         words = split.flatten().dictionary_encode()
-        codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        codes = words.indices.to_numpy(zero_copy_only=False).copy()
         # A text's first word has no space before it, so it gets a unit of its own.
         firsts = np.cumsum(counts) - counts
         units = pa.concat_arrays([
