@@ -105,7 +105,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     side = np.stack([(codes == s) / np.maximum((codes == s).sum(axis=0), 1) for s in (1, -1)])
     log_odds = np.log(chances.T @ side[0]) - np.log(chances.T @ side[1])
     expected = chances @ log_odds * codes
-    scale = np.maximum(np.abs(expected).mean(axis=0), 1e-9)
+    scale = np.maximum(np.abs(expected).sum(axis=0) / max(len(codes), 1), 1e-9)
     weights = np.maximum(expected / scale, 0.05)
     return LanguageModel(counts.index.tolist(), codes, log_odds, scale,
                          weights / weights.sum(axis=1, keepdims=True))
