@@ -8,6 +8,8 @@ days, the reports' own rule.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def month_key(ts: str | Column = "start_time") -> Column:
     return F.date_format(_col(ts), "yyyyMM")
 
 
+def wall_clock(value: datetime) -> Column:
+    """A naive time as a literal; going through text keeps every time zone out of it."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def day_key(ts: str | Column = "start_time") -> Column:
     return F.date_format(_col(ts), "yyyyMMdd")
 

@@ -43,9 +43,3 @@ def approx_median(value: str | Column, accuracy: int = 10_000) -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     return F.percentile_approx(col, 0.5, accuracy)
-
-
-def rounded(c: str | Column, digits: int) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.round(col, digits)
-

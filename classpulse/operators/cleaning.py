@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from classpulse.config import RunWindow
 from classpulse.functions.buckets import hour_group, room_key, schedule_slot, weekday_group
-from classpulse.functions.calendar import is_workday, month_key, week_key
+from classpulse.functions.calendar import is_workday, month_key, wall_clock, week_key
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,6 @@ RULE_TARGETS = [
     ("description", "description"),
 ]
 
-# Rules are configuration; more than this many is treated as a mistake.
-MAX_RULES = 10_000
-
 CLEAN_COLUMNS = ["session_id", "start_time", "branch_id", "classroom", "class_name",
                  "class_type", "instructor", "head_count", "month", "week",
                  "business_day", "hour_group", "weekday_group", "slot", "room_key"]
@@ -39,8 +36,8 @@ CLEAN_COLUMNS = ["session_id", "start_time", "branch_id", "classroom", "class_na
 def trailing_window(sessions: DataFrame, window: RunWindow) -> DataFrame:
     """Sessions strictly inside ``(window.start, window.end)``; a null bound fails."""
     return sessions.where(
-        (F.col("start_time") > F.lit(window.start).cast("timestamp_ntz"))
-        & (F.col("end_time") < F.lit(window.end).cast("timestamp_ntz")))
+        (F.col("start_time") > wall_clock(window.start))
+        & (F.col("end_time") < wall_clock(window.end)))
 
 
 def is_live() -> Column:
@@ -108,9 +105,6 @@ def active_cleaning_rules(rules: DataFrame, warn: bool = True) -> DataFrame:
 
 
 def _rule_list(active_rules: DataFrame) -> list[tuple[int, str, str]]:
-    count = active_rules.count()
-    if count > MAX_RULES:
-        raise ValueError(f"{count} cleaning rules; at most {MAX_RULES} are supported")
     return [(r["rule_id"], r["key"], r["target_column"])
             for r in active_rules.select("rule_id", "key", "target_column").collect()]
 
@@ -138,14 +132,7 @@ def keyword_matches(sessions: DataFrame, active_rules: DataFrame) -> DataFrame:
 
 def drop_keyword_matches(sessions: DataFrame, active_rules: DataFrame) -> DataFrame:
     """Sessions that no active rule matches."""
-    rule_list = _rule_list(active_rules)
-    if not rule_list:
-        return sessions
-    keep = None
-    for _, key, column in rule_list:
-        cond = ~F.coalesce(F.lower(F.col(column)).rlike(key), F.lit(False))
-        keep = cond if keep is None else keep & cond
-    return sessions.where(keep)
+    return sessions.where(F.size(_rule_matches(_rule_list(active_rules))) == 0)
 
 
 def with_schedule_columns(sessions: DataFrame) -> DataFrame:

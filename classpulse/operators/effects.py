@@ -1,6 +1,6 @@
 """Model terms of a fitted attendance model: coefficients and Wald p-values.
 
-Terms are treatment-coded against the first month and the first cell in sort order:
+Terms are treatment-coded against the first month and the cell with the most sessions:
 ``Intercept`` (log of the base stratum's expected count for one session),
 ``month[<m>]`` and ``cell[<room>|<hour group>|<weekday group>]``. Standard errors come
 from the Poisson information ``X' diag(mu) X`` at the fitted means, inverted without
@@ -21,20 +21,15 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.model import CELL, REPLICATE, FittedModel
 
-# Coefficients of the complementary error function approximation erfcc (Numerical
-# Recipes, Chebyshev fit; fractional error below 1.2e-7), innermost last.
-ERFC_COEFFICIENTS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                     0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+# Abramowitz and Stegun, formula 7.1.26 for the error function; error below 1.5e-7.
+ERF_SCALE = 0.3275911
+ERF_COEFFICIENTS = [0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429]
 
 
 def erfc(x: Column) -> Column:
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * F.abs(x))
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
-    for c in reversed(ERFC_COEFFICIENTS[1:-1]):
-        poly = F.lit(c) + t * poly
-    poly = F.lit(ERFC_COEFFICIENTS[0]) + t * poly
-    value = t * F.exp(-x * x + poly)
-    return F.when(x >= 0, value).otherwise(F.lit(2.0) - value)
+    """The complementary error function of a number that is not negative."""
+    t = 1 / (1 + ERF_SCALE * x)
+    return sum(c * F.pow(t, F.lit(k)) for k, c in enumerate(ERF_COEFFICIENTS, 1)) * F.exp(-x * x)
 
 
 def two_sided_p(coefficient: Column, se: Column) -> Column:
@@ -51,12 +46,15 @@ def effect_summary(model: FittedModel, strata: DataFrame) -> DataFrame:
     ``strata`` are the strata it was fitted on (``replicate``, ``month``, cell columns,
     ``sessions``). Terms that cannot be estimated in a replicate (a zero effect) are
     left out of that replicate's means; ``replicates`` counts where each term was.
+    A replicate that did not draw the base cell has no intercept; its other cells are
+    compared with the base cell's mean effect in the other replicates.
     """
     spark = strata.sparkSession
     months = sorted({lv for (_, lv) in model.small["month"]})
     base_month = months[0]
     cells = model.cells.where(F.col("cell_effect") > 0)
-    base = cells.select(*CELL).distinct().orderBy(*CELL).first()
+    base = (strata.join(cells.select(REPLICATE, *CELL), [REPLICATE, *CELL], "left_semi")
+            .groupBy(*CELL).agg(F.sum("sessions").alias("n")).orderBy(F.desc("n"), *CELL).first())
     is_base = F.lit(True)
     for c in CELL:
         is_base = is_base & (F.col(c) == F.lit(base[c]))
@@ -89,7 +87,10 @@ def effect_summary(model: FittedModel, strata: DataFrame) -> DataFrame:
             b[0, k] = b[k, 0] = r[f"r{k}"] or 0.0
             for j in range(k, size):
                 b[k, j] = b[j, k] = r[f"q{k}_{j}"] or 0.0
-        keep = [0] + [k for k in range(1, size) if a[k, k] > 0]
+        # Without the base cell the other cells already span the intercept.
+        has_base = r["t"] - b[0, 0] > 1e-9 * r["t"]
+        keep = [0] if has_base else []
+        keep += [k for k in range(1, size) if a[k, k] > 0]
         s = (a - b)[np.ix_(keep, keep)]
         try:
             inv = np.linalg.inv(s)
@@ -98,7 +99,7 @@ def effect_summary(model: FittedModel, strata: DataFrame) -> DataFrame:
         full = np.full((size, size), np.nan)
         full[np.ix_(keep, keep)] = inv
         inverses[rep] = full
-        rows.append((int(rep), *[float(x) for x in full.flatten()]))
+        rows.append((int(rep), *np.nan_to_num(full).flatten().tolist()))
     inv_cols = [f"s{i}_{j}" for i in range(size) for j in range(size)]
     inv_df = F.broadcast(spark.createDataFrame(
         rows, ", ".join([f"{REPLICATE} int"] + [f"{c} double" for c in inv_cols])))
@@ -106,6 +107,7 @@ def effect_summary(model: FittedModel, strata: DataFrame) -> DataFrame:
     effects = {(rep, lv): v for (rep, lv), v in model.small["month"].items()}
     base_cells = {r[REPLICATE]: r["cell_effect"] for r in
                   cells.where(is_base).select(REPLICATE, "cell_effect").collect()}
+    usual = float(np.mean(list(base_cells.values())))
     small_rows = []
     for rep, inv in inverses.items():
         m0, c0 = effects.get((rep, base_month), 0.0), base_cells.get(rep, 0.0)
@@ -125,7 +127,7 @@ def effect_summary(model: FittedModel, strata: DataFrame) -> DataFrame:
         for j in range(size):
             term = vec[i] * vec[j] * F.coalesce(F.col(f"s{i}_{j}"), F.lit(0.0))
             quad = term if quad is None else quad + term
-    base_effect = spark.createDataFrame([(int(k), float(v)) for k, v in base_cells.items()],
+    base_effect = spark.createDataFrame([(int(k), base_cells.get(k, usual)) for k in inverses],
                                         f"{REPLICATE} int, _c0 double")
     cell_terms = (others.join(inv_df, REPLICATE)
                   .join(cells.select(REPLICATE, *CELL, "cell_effect"), [REPLICATE, *CELL])

@@ -114,6 +114,11 @@ class FittedModel:
         return out
 
 
+# A gap up to NOISE_GAP that has not shrunk for STALLED_STEPS steps ends a fit.
+NOISE_GAP = 1e-9
+STALLED_STEPS = 3
+
+
 def _collect_small(df: DataFrame, keys: list[str], value: str) -> dict[tuple, float]:
     return {tuple(r[k] for k in keys): float(r[value] or 0.0) for r in df.collect()}
 
@@ -127,8 +132,8 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
     optionally ``replicate`` (many models are then fitted at once). ``start`` gives
     the starting small-factor effects (its replicate 0), for instance the
     full-sample fit when fitting bootstrap replicates. Raises ``FitDidNotConverge``
-    when the largest relative change of an effect is still above ``tolerance``
-    after ``max_sweeps`` sweeps.
+    when the largest relative gap between fitted and observed totals is still above
+    ``tolerance`` after ``max_sweeps`` sweeps and is more than rounding noise.
     """
     spark = strata.sparkSession
     small, cell = list(small_factors), list(cell)
@@ -258,7 +263,8 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
 
     x0 = effects
     converged = not small
-    last_gap = math.inf
+    last_gap = best_gap = math.inf
+    stalled = 0
     while not converged:
         if jobs >= max_sweeps:
             raise FitDidNotConverge(f"no convergence after {jobs} sweeps (gap {last_gap:.3g})")
@@ -270,6 +276,13 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
         if last_gap <= tolerance:
             x0 = x1
             break
+        # Sums over many sessions carry rounding noise, which keeps the gap from shrinking
+        # for good; a small gap that no longer shrinks is as near as the fit can come.
+        stalled = 0 if last_gap < best_gap else stalled + 1
+        best_gap = min(best_gap, last_gap)
+        if stalled >= STALLED_STEPS and last_gap <= NOISE_GAP:
+            x0 = x1
+            break
         reps = [rep for rep, gap in gaps1.items() if gap > tolerance]
         x0 = extrapolate(x0, x1, x2, reps)
     model.small = x0

@@ -43,12 +43,10 @@ def late_versions(sessions: DataFrame, min_seconds: int = 7 * 24 * 3600) -> Data
 
     ``lateness_days`` is whole days between ``end_time`` and ``updated_at``, rounded down.
     """
-    lateness = (F.unix_micros(F.col("updated_at").cast("timestamp"))
-                - F.unix_micros(F.col("end_time").cast("timestamp")))
     return (sessions.where(F.col("end_time").isNotNull())
-            .select("session_id", "version", lateness.alias("_micros"))
-            .where(F.col("_micros") > F.lit(min_seconds * 1_000_000))
             .select("session_id", "version",
-                    F.floor(F.col("_micros") / F.lit(86_400_000_000)).cast("int")
-                    .alias("lateness_days"))
+                    (F.col("updated_at") - F.col("end_time")).alias("_lateness"))
+            .where(F.col("_lateness") > F.make_dt_interval(secs=F.lit(min_seconds)))
+            .select("session_id", "version",
+                    F.extract(F.lit("DAY"), "_lateness").cast("int").alias("lateness_days"))
             .dropDuplicates(["session_id", "version"]))

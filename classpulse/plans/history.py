@@ -57,10 +57,11 @@ def approx_weekly_median_attendance(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_instructors_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct instructors per class (1% relative error)."""
+    """Distinct instructors per class from a sketch, well within 5% of the exact count."""
     rows = counted_sessions(spark, data_dir).where(F.col("class_name").isNotNull())
     return rows.groupBy("class_name").agg(
-        F.greatest(F.approx_count_distinct("instructor", 0.01), F.lit(1))
+        F.when(F.count("instructor") == 0, F.lit(0)).otherwise(F.greatest(
+            F.hll_sketch_estimate(F.hll_sketch_agg("instructor", F.lit(14))), F.lit(1)))
         .cast("bigint").alias("approx_instructors"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULT_SETTINGS, DEFAULT_WINDOW, RunWindow, ScoringSettings
 from classpulse.operators import cleaning, versions
-from classpulse.functions.calendar import week_key
+from classpulse.functions.calendar import wall_clock, week_key
 from classpulse.plans.scoring import ScoringRun
 from classpulse.session import fresh_path
 from classpulse.sources.readers import read_tables
@@ -63,18 +63,21 @@ def publish_full_fit_week(spark: SparkSession, data_dir: str,
 
 
 def changed_report_weeks(sessions: DataFrame, window: RunWindow, since: datetime) -> list[str]:
-    """Weeks of the window holding a session whose current version is newer than ``since``."""
-    cur = cleaning.trailing_window(versions.current_sessions(sessions), window)
-    changed = cur.where(F.col("updated_at") >= F.lit(since).cast("timestamp_ntz"))
+    """Weeks of the window that hold, or held at ``since``, a session saved again after it."""
+    earlier = sessions.where(F.col("updated_at") < wall_clock(since))
+    changed = versions.current_sessions(sessions).where(F.col("updated_at") >= wall_clock(since))
+    moved_from = versions.current_sessions(earlier).join(
+        changed.select("session_id"), "session_id", "left_semi").select(*changed.columns)
+    touched = cleaning.trailing_window(changed.union(moved_from), window)
     return sorted(r["week"] for r in
-                  changed.select(week_key("start_time").alias("week")).distinct().collect())
+                  touched.select(week_key("start_time").alias("week")).distinct().collect())
 
 
 def refresh_changed_weeks(run: ScoringRun, store: str, since: datetime) -> list[str]:
     """Rescore and replace only the stored weeks touched since ``since``."""
     weeks = changed_report_weeks(run.tables.sessions, run.window, since)
     if weeks:
-        replace_weeks(run.full_fit_report, store, weeks)
+        replace_weeks(run.full_fit_report, store, weeks, allow_empty=True)
     return weeks
 
 
@@ -92,7 +95,7 @@ def incremental_week_refresh(spark: SparkSession, data_dir: str,
     if store is None:
         store = fresh_path(spark, "full-fit-report")
         inputs = read_tables(spark, data_dir)
-        before = inputs.sessions.where(F.col("updated_at") < F.lit(since).cast("timestamp_ntz"))
+        before = inputs.sessions.where(F.col("updated_at") < wall_clock(since))
         earlier = ScoringRun(spark, data_dir, window, settings,
                              tables=dataclasses.replace(inputs, sessions=before))
         replace_report(earlier.full_fit_report, store)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from classpulse.config import DEFAULT_SETTINGS, DEFAULT_WINDOW, RunWindow, ScoringSettings
 from classpulse.operators import bias, bootstrap, cleaning, outliers, report, versions
 from classpulse.operators.model import CELL, REPLICATE, FittedModel, fit_poisson, model_strata
-from classpulse.session import shared_root
+from classpulse.session import fresh_path, shared_root
 from classpulse.sources.readers import SessionTables, read_tables
 
 log = logging.getLogger(__name__)
@@ -48,18 +48,23 @@ class ScoringRun:
         return rows.checkpoint(eager=True)
 
     @cached_property
-    def voted_out(self) -> list[str]:
+    def voted_out(self) -> DataFrame:
+        """Classes removed by the outlier vote, kept as a table beside the checkpoints."""
         s = self.settings
-        voted = outliers.voted_out_classes(self.clean, s.tail_share, s.band_lower,
-                                           s.band_upper, s.min_votes, s.round_digits)
-        names = sorted(r["class_name"] for r in voted.collect())
-        log.warning("classes removed by the outlier vote: %s", names)
-        return names
+        return self.stored("voted-out-classes", outliers.voted_out_classes(
+            self.clean, s.tail_share, s.band_lower, s.band_upper, s.min_votes, s.round_digits))
+
+    def stored(self, name: str, names: DataFrame) -> DataFrame:
+        """Write a list of classes and read it back: its size then tells the planner whether
+        joining sessions to it needs a shuffle."""
+        path = fresh_path(self.spark, name)
+        names.write.parquet(path)
+        log.warning("%s: see %s", name, path)
+        return self.spark.read.schema(names.schema).parquet(path)
 
     @cached_property
     def pruned(self) -> DataFrame:
-        names = self.spark.createDataFrame([(n,) for n in self.voted_out], "class_name string")
-        return outliers.prune_rare_outliers(self.clean, names)
+        return outliers.prune_rare_outliers(self.clean, self.voted_out)
 
     @cached_property
     def modelled(self) -> DataFrame:
@@ -160,9 +165,7 @@ class ScoringRun:
 
     def grouped(self, scored_report: DataFrame) -> DataFrame:
         """Modelled sessions with their bias group; the biased list is one row per class."""
-        labels = self.spark.createDataFrame(
-            [(r["class_name"], r["bias"]) for r in self.biased(scored_report).collect()],
-            "class_name string, bias string")
+        labels = self.stored("biased-classes", self.biased(scored_report))
         return bias.adjustment_groups(self.modelled, labels).checkpoint(eager=True)
 
     def adjusted_full(self, grouped: DataFrame) -> tuple[DataFrame, FittedModel]:

@@ -56,7 +56,7 @@ def changed_weeks_since(spark: SparkSession, data_dir: str,
                         cutoff: datetime = DEFAULT_CHANGE_CUTOFF) -> DataFrame:
     """Branch weeks with a session whose current version was saved on or after ``cutoff``."""
     cur = current(spark, data_dir).where(F.col("start_time").isNotNull())
-    changed = cur.where(F.col("updated_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    changed = cur.where(F.col("updated_at") >= calendar.wall_clock(cutoff))
     return (changed.groupBy("branch_id", calendar.week_key("start_time").alias("week"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 

@@ -33,15 +33,26 @@ def replace_report(report: DataFrame, path: str) -> DataFrame:
     return rows
 
 
-def replace_weeks(report: DataFrame, path: str, weeks: Sequence[str]) -> DataFrame:
-    """Replace the stored rows of ``weeks`` with the report's rows of those weeks."""
-    rows = _materialise(report.where(F.col("week").isin(list(weeks))),
-                        f"report for weeks {list(weeks)}")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_weeks(report: DataFrame, path: str, weeks: Sequence[str],
+                  allow_empty: bool = False) -> DataFrame:
+    """Replace the stored rows of ``weeks`` with the report's rows of those weeks.
+
+    A week without rows gets a single row without a ``type``, which replaces what was
+    stored and which ``read_report`` leaves out. Unless ``allow_empty`` is set, an
+    error is raised if no week has any row.
+    """
+    rows = report.where(F.col("week").isin(list(weeks)))
+    rows = rows.checkpoint(eager=True) if allow_empty else _materialise(
+        rows, f"report for weeks {list(weeks)}")
+    filled = {r["week"] for r in rows.select("week").distinct().collect()}
+    emptied = report.sparkSession.createDataFrame(
+        [(w,) for w in weeks if w not in filled], "week string")
+    stored = rows.unionByName(emptied, allowMissingColumns=True)
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week").parquet(path))
     return rows
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored report with its declared schema; ``week`` is read as text."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).where("type IS NOT NULL").select(*schema.fieldNames())

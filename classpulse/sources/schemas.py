@@ -41,10 +41,6 @@ HOLIDAY_SCHEMA = T.StructType([
     T.StructField("observed", T.BooleanType()),
 ])
 
-# Key columns of the three report grains, in output order.
-REPORT_KEYS = ["type", "branch_id", "branch_name", "month", "week", "slot",
-               "class_name", "class_type", "instructor"]
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("branch_id", T.LongType()),

@@ -1,9 +1,11 @@
-from datetime import date, datetime
+import time
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from classpulse.config import RunWindow
 from classpulse.operators import cleaning, versions
+from classpulse.operators.versions import late_versions
 from tests.helpers import session_rows
 
 WINDOW = RunWindow(date(2027, 1, 10), 14)
@@ -134,3 +136,36 @@ def test_clean_sessions_pipeline(spark):
     assert (row["month"], row["week"], row["slot"], row["hour_group"], row["weekday_group"],
             row["room_key"], row["business_day"]) == (
         "202612", "202649", "Weekday Morning", "Morning", "M-W", "7_Studio A", True)
+
+
+def test_thousands_of_keyword_rules(spark):
+    rules = spark.createDataFrame([(i, "classname", f"no such class {i}") for i in range(2999)]
+                                  + [(2999, "classname", "yoga")],
+                                  "rule_id bigint, category string, key string")
+    rows = session_rows(spark, [{"session_id": 1}, {"session_id": 2, "class_name": "Spin"}])
+    kept = cleaning.drop_keyword_matches(rows, cleaning.active_cleaning_rules(rules))
+    assert [r["session_id"] for r in kept.collect()] == [2]
+
+
+def test_wall_clock_ignores_time_zones(spark, monkeypatch):
+    window = RunWindow.parse("20270110", 14)
+    rows = session_rows(spark, [
+        {"session_id": 1, "start_time": window.start + timedelta(seconds=1),
+         "end_time": window.start + timedelta(hours=1)},
+        {"session_id": 2, "start_time": window.start, "end_time": window.start + timedelta(hours=1)}])
+    late = session_rows(spark, [  # a week that crosses the end of daylight saving in New York
+        {"session_id": 1, "end_time": datetime(2026, 10, 30, 9), "updated_at": datetime(2026, 11, 6, 9)},
+        {"session_id": 2, "end_time": datetime(2026, 10, 30, 9),
+         "updated_at": datetime(2026, 11, 6, 9, 0, 1)}])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        for session_zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            assert [r["session_id"] for r in cleaning.trailing_window(rows, window).collect()] == [1]
+            assert [tuple(r) for r in late_versions(late).collect()] == [(2, 2, 7)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        monkeypatch.undo()
+        time.tzset()

@@ -33,7 +33,7 @@ def test_matches_dense_design(spark):
     rng = np.random.default_rng(0)
     rows = [(rep, m, *c, int(n), float(rng.poisson(6 * n)))
             for rep in range(3) for m in MONTHS for c in CELLS
-            for n in [rng.integers(1, 5)]]
+            for n in [rng.integers(1, 5) + (10 if c == CELLS[0] else 0)]]
     strata = spark.createDataFrame(rows, "replicate int, month string, room_key string, "
                                    "hour_group string, weekday_group string, sessions bigint, "
                                    "head_count_total double")
@@ -46,3 +46,16 @@ def test_matches_dense_design(spark):
                                                         abs=1e-7)
         assert row["mean_p_value"] == pytest.approx(np.mean([p[term][1] for p in per_rep]),
                                                     abs=1e-6)
+
+
+def test_replicate_without_base_cell_counts_for_other_terms(spark):
+    rows = [(rep, m, *c, 30 if c == CELLS[0] else 3, 90.0 + 7 * k + 5 * i)
+            for rep in range(3) for k, m in enumerate(MONTHS) for i, c in enumerate(CELLS)
+            if rep != 1 or c != CELLS[0]]
+    strata = spark.createDataFrame(rows, "replicate int, month string, room_key string, "
+                                   "hour_group string, weekday_group string, sessions bigint, "
+                                   "head_count_total double")
+    got = {r["term"]: r for r in effect_summary(fit_poisson(strata), strata).collect()}
+    assert got["Intercept"]["replicates"] == 2
+    assert {r["replicates"] for t, r in got.items() if t != "Intercept"} == {3}
+    assert all(0 <= r["mean_p_value"] <= 1 for r in got.values())

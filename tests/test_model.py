@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from classpulse.operators.model import CELL, fit_poisson, model_strata
 
@@ -101,14 +102,20 @@ def test_margins_match_on_session_rows(spark):
     strata = model_strata(sessions)
     scored = fit_poisson(strata).expected(strata)
     for key in (["month"], CELL):
-        for r in scored.groupBy(*key).agg({"head_count_total": "sum", "expected": "first"}).collect():
-            pass
-    total = {r["month"]: (r["y"], r["e"]) for r in scored.selectExpr(
-        "month", "head_count_total as y", "sessions * expected as e").groupBy("month")
-        .agg({"y": "sum", "e": "sum"}).withColumnRenamed("sum(y)", "y")
-        .withColumnRenamed("sum(e)", "e").collect()}
-    for y, e in total.values():
-        assert e == pytest.approx(y, rel=1e-9)
+        totals = scored.groupBy(*key).agg(F.sum("head_count_total").alias("y"),
+                                          F.sum(F.col("sessions") * F.col("expected")).alias("e"))
+        for r in totals.collect():
+            assert r["e"] == pytest.approx(r["y"], rel=1e-9)
+
+
+def test_fit_ends_when_rounding_noise_stops_the_gap(spark):
+    strata = strata_df(spark, [r[:4] + r[5:] for r in random_strata(6)])
+    model = fit_poisson(strata, tolerance=-1.0)  # a gap that can never be reached
+    exact = fit_poisson(strata)
+    key = ("month", "room_key", "hour_group")
+    wanted = expected_map(exact, strata, key)
+    for name, value in expected_map(model, strata, key).items():
+        assert value == pytest.approx(wanted[name], rel=1e-8)
 
 
 def test_replicates_fit_independently(spark):

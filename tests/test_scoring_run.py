@@ -17,7 +17,7 @@ def run(spark, small_dir):
 def test_modelled_sessions_are_pruned_and_complete(run):
     modelled = run.modelled
     assert modelled.where(F.col("room_key").isNull()).count() == 0
-    voted = set(run.voted_out)
+    voted = {r["class_name"] for r in run.voted_out.collect()}
     assert modelled.where(F.col("class_name").isin(list(voted) or ["\0"])).count() == 0
     assert modelled.count() == modelled.select("session_id").distinct().count()
 

@@ -39,6 +39,15 @@ def test_empty_results_leave_the_store_alone(spark, scratch):
     assert stored(spark, path) == [("202652", 1.0)]
 
 
+def test_week_that_became_empty_is_cleared(spark, scratch):
+    path = f"{scratch}/report"
+    replace_report(report_rows(spark, [("202651", 1.0), ("202652", 2.0), ("202701", 3.0)]), path)
+    replace_weeks(report_rows(spark, [("202701", 4.0)]), path, ["202652", "202701"])
+    assert stored(spark, path) == [("202651", 1.0), ("202701", 4.0)]
+    replace_weeks(report_rows(spark, []), path, ["202701"], allow_empty=True)
+    assert stored(spark, path) == [("202651", 1.0)]
+
+
 def test_upsert_keeps_highest_version(spark, scratch):
     table = LatestStateTable(spark, f"{scratch}/state", SESSION_SCHEMA, buckets=4)
     table.upsert(session_rows(spark, [{"session_id": 1, "version": 2, "head_count": 5.0},

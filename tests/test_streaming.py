@@ -69,3 +69,7 @@ def test_quarantine_matches_batch_validation(spark, export, scratch):
     want = validation.validate_versions(export).where(~F.col("valid"))
     cols = ["session_id", "version", "problems"]
     assert canonical(got.collect(), cols) == canonical(want.collect(), cols)
+    passed = quarantine.checked_versions(spark, root)
+    valid = validation.validate_versions(export).where("valid")
+    cols = ["session_id", "version"]
+    assert canonical(passed.collect(), cols) == canonical(valid.collect(), cols)
