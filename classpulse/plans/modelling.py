@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.functions.calendar import week_month
 from classpulse.operators import bias, bootstrap, effects, report
-from classpulse.operators.model import CELL
+from classpulse.operators.model import CELL, REPLICATE
 from classpulse.plans.scoring import ADJUSTED, MONTH, ScoringRun
 
 
@@ -46,6 +47,18 @@ def bootstrap_poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.replicate_expected(run.bootstrap_fit, run.full_fit, run.strata, MONTH)
 
 
+def single_replicate(spark: SparkSession, data_dir: str, replicate: int = 0) -> DataFrame:
+    """Residual of every modelled session against one replicate's fit, drawn there or not."""
+    run = _run(spark, data_dir)
+    strata = run.strata.select(F.lit(replicate).alias(REPLICATE), *MONTH, *CELL)
+    expected = run.bootstrap_fit.expected(strata, fallback=run.full_fit)
+    sessions = run.pruned.where(F.col("room_key").isNotNull())
+    return sessions.join(expected.select(*MONTH, *CELL, "expected"), [*MONTH, *CELL]).select(
+        "session_id", "branch_id", week_month("week").alias("month"), "week", "slot",
+        "weekday_group", "classroom", "class_name", "class_type", "instructor", "head_count",
+        (F.col("head_count") - F.col("expected")).alias("residual"))
+
+
 def replicate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per replicate, the months and cells that drew no sessions."""
     run = _run(spark, data_dir)

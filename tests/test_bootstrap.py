@@ -1,6 +1,9 @@
 from pyspark.sql import functions as F
 
 from classpulse.operators.bootstrap import bootstrap_weights, dense_index
+from classpulse.operators.model import CELL
+from classpulse.plans import modelling
+from classpulse.plans.scoring import ScoringRun
 
 
 def sessions(spark, n):
@@ -35,3 +38,16 @@ def test_weights_do_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     c = bootstrap_weights(sessions(spark, 1000), replicates=3, seed=6)
     assert sorted(map(tuple, a.collect())) != sorted(map(tuple, c.collect()))
+
+
+def test_single_replicate_residuals_balance_in_every_cell(spark, small_dir):
+    rows = modelling.single_replicate(spark, small_dir).toPandas()
+    assert rows.session_id.is_unique and rows.residual.notna().all()
+    weights = modelling.bootstrap_weights(spark, small_dir).where("replicate = 0").toPandas()
+    cells = ScoringRun(spark, small_dir).modelled.select("session_id", *CELL).toPandas()
+    assert set(rows.session_id) == set(cells.session_id)
+    drawn = rows.merge(weights, on="session_id").merge(cells.drop(columns="weekday_group").assign(
+        day=cells.weekday_group), on="session_id")
+    drawn["off"], drawn["held"] = drawn.weight * drawn.residual, drawn.weight * drawn.head_count
+    sums = drawn.groupby(["room_key", "hour_group", "day"])[["off", "held"]].sum()
+    assert sums[sums.held > 0].off.abs().max() < 1e-5
