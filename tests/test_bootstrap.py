@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from classpulse.operators.bootstrap import bootstrap_weights, dense_index
+from classpulse.operators.bootstrap import bootstrap_weights, dense_index, replicate_coverage
 from classpulse.operators.model import CELL
 from classpulse.plans import modelling
 from classpulse.plans.scoring import ScoringRun
@@ -51,3 +51,14 @@ def test_single_replicate_residuals_balance_in_every_cell(spark, small_dir):
     drawn["off"], drawn["held"] = drawn.weight * drawn.residual, drawn.weight * drawn.head_count
     sums = drawn.groupby(["room_key", "hour_group", "day"])[["off", "held"]].sum()
     assert sums[sums.held > 0].off.abs().max() < 1e-5
+
+
+def test_replicate_coverage_lists_lost_levels(spark):
+    columns = "month string, room_key string, hour_group string, weekday_group string, sessions bigint"
+    rows = [("202611", "1_A", "Noon", "Friday", 3), ("202612", "1_B", "Noon", "Friday", 1)]
+    strata = spark.createDataFrame(rows, columns)
+    drawn = spark.createDataFrame([(0, *rows[0]), (0, *rows[1]), (1, *rows[0])],
+                                  "replicate int, " + columns)
+    lost = replicate_coverage(strata, drawn, 2, ["month"], CELL).collect()
+    assert {r["replicate"] for r in lost} == {1}
+    assert len(lost) == 2 and any("202612" in map(str, r) for r in lost)
