@@ -40,10 +40,14 @@ def trailing_window(sessions: DataFrame, window: RunWindow) -> DataFrame:
         & (F.col("end_time") < wall_clock(window.end)))
 
 
+def was_held() -> Column:
+    """Neither cancelled nor deleted; null flags pass."""
+    return ~F.col("canceled").eqNullSafe(True) & ~F.col("deleted").eqNullSafe(True)
+
+
 def is_live() -> Column:
-    """Neither cancelled nor deleted (null flags pass) and not taught by a substitute."""
-    return (~F.col("canceled").eqNullSafe(True) & ~F.col("deleted").eqNullSafe(True)
-            & F.col("sub_for").isNull())
+    """Held, and not taught by a substitute."""
+    return was_held() & F.col("sub_for").isNull()
 
 
 def live_sessions(sessions: DataFrame) -> DataFrame:
@@ -148,17 +152,25 @@ def with_schedule_columns(sessions: DataFrame) -> DataFrame:
     )
 
 
-def clean_sessions(current: DataFrame, catalog: DataFrame, rules: DataFrame,
-                   holidays: DataFrame, window: RunWindow) -> DataFrame:
-    """Current sessions of the window that are fit to model, one row per session."""
+def eligible_sessions(sessions: DataFrame, catalog: DataFrame, rules: DataFrame,
+                      holidays: DataFrame, window: RunWindow) -> DataFrame:
+    """Sessions of the window that no closed day, catalog entry or rule excludes.
+
+    Adds the calendar and slot columns.
+    """
     active = active_cleaning_rules(rules)
-    rows = with_schedule_columns(live_sessions(trailing_window(current, window)))
+    rows = with_schedule_columns(trailing_window(sessions, window))
     rows = with_business_day(rows, holidays)
     rows = rows.where(~F.coalesce(closed_day_zeros(rows), F.lit(False)))
     rows = rows.join(excluded_classes(catalog), "class_name", "left_anti")
-    rows = drop_missing_counts(rows)
-    rows = drop_keyword_matches(rows, active)
-    return rows.select(*CLEAN_COLUMNS)
+    return drop_keyword_matches(rows, active)
+
+
+def clean_sessions(current: DataFrame, catalog: DataFrame, rules: DataFrame,
+                   holidays: DataFrame, window: RunWindow) -> DataFrame:
+    """Current sessions of the window that are fit to model, one row per session."""
+    counted = drop_missing_counts(live_sessions(current))
+    return eligible_sessions(counted, catalog, rules, holidays, window).select(*CLEAN_COLUMNS)
 
 
 def complete_cases(sessions: DataFrame) -> DataFrame:

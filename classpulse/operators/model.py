@@ -81,11 +81,13 @@ class FittedModel:
                                T.StructField(f"_{factor}_effect", T.DoubleType())])
         return F.broadcast(spark.createDataFrame(rows, schema))
 
-    def expected(self, strata: DataFrame, fallback: "FittedModel | None" = None) -> DataFrame:
+    def expected(self, strata: DataFrame, fallback: "FittedModel | None" = None,
+                 unknown: float | None = 0.0) -> DataFrame:
         """Add ``expected`` (for one session) to rows carrying the factor columns.
 
         Rows without a ``replicate`` column use replicate 0. With ``fallback``, a cell
         or level missing from this model takes the fallback's effect (replicate 0).
+        Rows whose cell or level has no effect at all get ``unknown``.
         """
         spark = strata.sparkSession
         rows = strata if REPLICATE in strata.columns else strata.withColumn(REPLICATE, F.lit(0))
@@ -108,7 +110,7 @@ class FittedModel:
                 value = F.coalesce(value, F.col(f"_{factor}_base"))
             product = product * value
         drop = [c for c in rows.columns if c.startswith("_") or c == "cell_effect"]
-        out = rows.withColumn("expected", F.coalesce(product, F.lit(0.0))).drop(*drop)
+        out = rows.withColumn("expected", F.coalesce(product, F.lit(unknown))).drop(*drop)
         if REPLICATE not in strata.columns:
             out = out.drop(REPLICATE)
         return out

@@ -5,10 +5,14 @@ point where the most frequent classes cover 95% of cleaned sessions. A rare clas
 a candidate in a dimension (room, class type, instructor, slot) when its median
 attendance in some group of that dimension sits at or beyond the group's 10%-90%
 band; it is removed when at least three dimensions agree.
+
+With ``by`` columns (one run date among many, say) every step works within each of
+their groups, so that many votes are taken in the same jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -20,14 +24,15 @@ from classpulse.functions.quantiles import exact_median, exact_quantiles
 VOTE_DIMENSIONS = ["classroom", "class_type", "instructor", "slot"]
 
 
-def class_frequency(clean: DataFrame) -> DataFrame:
+def class_frequency(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sessions and share per lower-cased class name; N counts null names too."""
-    total = clean.count()
-    return (clean.where(F.col("class_name").isNotNull())
-            .groupBy(F.lower("class_name").alias("class_key"))
-            .agg(F.count(F.lit(1)).alias("sessions"))
-            .withColumn("share", F.col("sessions") / F.lit(total).cast("double"))
-            .withColumn("_total", F.lit(total).cast("bigint")))
+    totals = clean.groupBy(*by).agg(F.count("*").alias("_total"))
+    counts = (clean.where(F.col("class_name").isNotNull())
+              .groupBy(*by, F.lower("class_name").alias("class_key"))
+              .agg(F.count("*").alias("sessions")))
+    counts = (counts.join(F.broadcast(totals), list(by)) if by
+              else counts.withColumn("_total", F.lit(totals.first()["_total"]).cast("bigint")))
+    return counts.withColumn("share", F.col("sessions") / F.col("_total").cast("double"))
 
 
 def running_totals(df: DataFrame, value: str, order: list[F.Column],
@@ -57,72 +62,83 @@ def running_totals(df: DataFrame, value: str, order: list[F.Column],
             .drop("_range", "_offset"))
 
 
-def long_tail_classes(frequency: DataFrame, tail_share: Fraction = Fraction(95, 100)) -> DataFrame:
+def long_tail_classes(frequency: DataFrame, tail_share: Fraction = Fraction(95, 100),
+                      by: Sequence[str] = ()) -> DataFrame:
     """Classes past the point where the most frequent ones cover ``tail_share`` of N.
 
     Ordered by sessions descending, ties by name in code-point order; the class that
     crosses the line is included. The comparison is made in integers.
     """
-    running = running_totals(frequency, "sessions",
-                             [F.col("sessions").desc(), F.col("class_key").asc()])
+    running = running_totals(frequency, "sessions", [
+        *[F.col(c) for c in by], F.col("sessions").desc(), F.col("class_key").asc()])
+    if by:
+        before = running.groupBy(*by).agg(F.min(F.expr("running - sessions")).alias("_before"))
+        running = running.join(F.broadcast(before), list(by)).withColumn(
+            "running", F.col("running") - F.col("_before"))
     num, den = tail_share.numerator, tail_share.denominator
     return (running.where(F.col("running") * F.lit(den) > F.col("_total") * F.lit(num))
-            .select("class_key", "sessions", "running"))
+            .select(*by, "class_key", "sessions", "running"))
 
 
-def tail_sessions(clean: DataFrame, tail: DataFrame) -> DataFrame:
+def tail_sessions(clean: DataFrame, tail: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cleaned sessions of long-tail classes, class name in stored case."""
-    keys = tail.select(F.col("class_key").alias("_key"))
-    return clean.join(keys, F.lower(clean["class_name"]) == keys["_key"], "left_semi")
+    keys = tail.select(*by, F.col("class_key").alias("_key"))
+    return (clean.withColumn("_key", F.lower("class_name"))
+            .join(keys, [*by, "_key"], "left_semi").select(*clean.columns))
 
 
-def _long_form(clean: DataFrame) -> DataFrame:
+def _long_form(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (session, dimension) with that dimension's value."""
-    return (clean.select("session_id", "class_name", "head_count", *VOTE_DIMENSIONS)
-            .unpivot(["session_id", "class_name", "head_count"], VOTE_DIMENSIONS,
-                     "dimension", "value")
+    kept = [*by, "session_id", "class_name", "head_count"]
+    return (clean.select(*kept, *VOTE_DIMENSIONS)
+            .unpivot(kept, VOTE_DIMENSIONS, "dimension", "value")
             .where(F.col("value").isNotNull()))
 
 
-def quantile_bands(clean: DataFrame, lower: float = 0.1, upper: float = 0.9) -> DataFrame:
+def quantile_bands(clean: DataFrame, lower: float = 0.1, upper: float = 0.9,
+                   by: Sequence[str] = ()) -> DataFrame:
     """The ``lower`` and ``upper`` head-count quantiles per (dimension, value)."""
-    return exact_quantiles(_long_form(clean), ["dimension", "value"], "head_count",
+    return exact_quantiles(_long_form(clean, by), [*by, "dimension", "value"], "head_count",
                            {"hc_lower": lower, "hc_upper": upper})
 
 
-def tail_medians(clean: DataFrame, tail: DataFrame, bands: DataFrame) -> DataFrame:
+def tail_medians(clean: DataFrame, tail: DataFrame, bands: DataFrame,
+                 by: Sequence[str] = ()) -> DataFrame:
     """Median head count of each rare class per (dimension, value), beside the band."""
-    rare = _long_form(tail_sessions(clean, tail)).where(F.col("class_name").isNotNull())
-    medians = exact_median(rare, ["dimension", "value", "class_name"], "head_count",
+    rare = _long_form(tail_sessions(clean, tail, by), by).where(F.col("class_name").isNotNull())
+    medians = exact_median(rare, [*by, "dimension", "value", "class_name"], "head_count",
                            "median_head_count")
-    return (medians.join(bands, ["dimension", "value"], "left")
-            .select("dimension", "value", "class_name", "median_head_count",
+    return (medians.join(bands, [*by, "dimension", "value"], "left")
+            .select(*by, "dimension", "value", "class_name", "median_head_count",
                     "hc_lower", "hc_upper"))
 
 
-def outlier_candidates(medians: DataFrame, digits: int = 9) -> DataFrame:
+def outlier_candidates(medians: DataFrame, digits: int = 9,
+                       by: Sequence[str] = ()) -> DataFrame:
     """(dimension, class) pairs with a median at or beyond the band in some group."""
     m = F.round("median_head_count", digits)
     flagged = (m >= F.round("hc_upper", digits)) | (m <= F.round("hc_lower", digits))
-    return medians.where(flagged).select("dimension", "class_name").distinct()
+    return medians.where(flagged).select(*by, "dimension", "class_name").distinct()
 
 
-def outlier_vote(candidates: DataFrame, min_votes: int = 3) -> DataFrame:
+def outlier_vote(candidates: DataFrame, min_votes: int = 3,
+                 by: Sequence[str] = ()) -> DataFrame:
     """Classes flagged in at least ``min_votes`` distinct dimensions."""
-    return (candidates.groupBy("class_name")
+    return (candidates.groupBy(*by, "class_name")
             .agg(F.count_distinct("dimension").cast("int").alias("votes"))
             .where(F.col("votes") >= min_votes))
 
 
 def voted_out_classes(clean: DataFrame, tail_share: Fraction = Fraction(95, 100),
                       lower: float = 0.1, upper: float = 0.9, min_votes: int = 3,
-                      digits: int = 9) -> DataFrame:
+                      digits: int = 9, by: Sequence[str] = ()) -> DataFrame:
     """The whole vote on cleaned sessions: the classes to remove, with their votes."""
-    tail = long_tail_classes(class_frequency(clean), tail_share)
-    medians = tail_medians(clean, tail, quantile_bands(clean, lower, upper))
-    return outlier_vote(outlier_candidates(medians, digits), min_votes)
+    tail = long_tail_classes(class_frequency(clean, by), tail_share, by)
+    medians = tail_medians(clean, tail, quantile_bands(clean, lower, upper, by), by)
+    return outlier_vote(outlier_candidates(medians, digits, by), min_votes, by)
 
 
-def prune_rare_outliers(clean: DataFrame, voted: DataFrame) -> DataFrame:
+def prune_rare_outliers(clean: DataFrame, voted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All cleaned sessions except those of voted-out classes (exact, case-sensitive)."""
-    return clean.join(voted.select("class_name"), "class_name", "left_anti").select(*clean.columns)
+    keys = [*by, "class_name"]
+    return clean.join(voted.select(*keys), keys, "left_anti").select(*clean.columns)
