@@ -1,9 +1,8 @@
-"""The stored report: Parquet partitioned by week.
+"""The stored report: parts partitioned by week.
 
-Both writers compute and checkpoint the rows before anything is deleted, and refuse
-an empty result, so a failed or empty run never wipes the stored report. Replacing
-weeks uses dynamic partition overwrite: only the partitions of the written weeks
-are replaced, every other week stays as it was, and a rerun writes the same rows.
+A part holds the whole report or some weeks of it, and for each week the newest part
+counts. Rows are computed first, and an empty result is refused, so a failed, stopped or
+empty run never harms the stored report; a rerun leaves the same rows.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classpulse.sources.parts import CHANGES, WHOLE, PartedTable
+
 
 class EmptyReportError(RuntimeError):
     pass
@@ -29,7 +30,7 @@ def _materialise(rows: DataFrame, what: str) -> DataFrame:
 def replace_report(report: DataFrame, path: str) -> DataFrame:
     """Replace the whole stored report at ``path`` with ``report``."""
     rows = _materialise(report, "report")
-    rows.write.mode("overwrite").partitionBy("week").parquet(path)
+    PartedTable(report.sparkSession, path).write(rows, WHOLE, "week")
     return rows
 
 
@@ -48,11 +49,16 @@ def replace_weeks(report: DataFrame, path: str, weeks: Sequence[str],
     emptied = report.sparkSession.createDataFrame(
         [(w,) for w in weeks if w not in filled], "week string")
     stored = rows.unionByName(emptied, allowMissingColumns=True)
-    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week").parquet(path))
+    PartedTable(report.sparkSession, path).write(stored, CHANGES, "week")
     return rows
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored report with its declared schema; ``week`` is read as text."""
-    return spark.read.schema(schema).parquet(path).where("type IS NOT NULL").select(*schema.fieldNames())
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    stored = PartedTable(spark, path).read(columns)
+    if stored is None:
+        raise FileNotFoundError(f"no stored report at {path}")
+    newest = stored.groupBy("week").agg(F.max("part").alias("part"))
+    return (stored.join(newest, ["week", "part"], "left_semi")
+            .where("type IS NOT NULL").select(*schema.fieldNames()))

@@ -59,3 +59,34 @@ def test_upsert_keeps_highest_version(spark, scratch):
     table.upsert(later)
     got = sorted((r["session_id"], r["version"], r["head_count"]) for r in table.read().collect())
     assert got == [(1, 2, 5.0), (2, 3, 7.0), (3, 1, 12.0)]
+
+
+def stopped_write(rows, folder, partition_by):
+    """A part whose write was stopped before Spark marked it complete."""
+    (rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy(partition_by).parquet(folder))
+
+
+def test_stopped_report_write_changes_nothing(spark, scratch):
+    path = f"{scratch}/report"
+    replace_report(report_rows(spark, [("202652", 1.0), ("202701", 2.0)]), path)
+    stopped_write(report_rows(spark, [("202652", 8.0)]), f"{path}/part=00000001-whole", "week")
+    assert stored(spark, path) == [("202652", 1.0), ("202701", 2.0)]
+    replace_weeks(report_rows(spark, [("202701", 3.0)]), path, ["202701"])
+    assert stored(spark, path) == [("202652", 1.0), ("202701", 3.0)]
+
+
+def test_state_survives_stopped_upserts_and_merges(spark, scratch):
+    path = f"{scratch}/state"
+    table = LatestStateTable(spark, path, SESSION_SCHEMA, buckets=2, merge_every=3)
+    for version in (1, 2):
+        table.upsert(session_rows(spark, [{"session_id": k, "version": version} for k in (1, 2)]))
+    lost = session_rows(spark, [{"session_id": 1, "version": 9}]).withColumn("_bucket", F.lit(0))
+    stopped_write(lost, f"{path}/part=00000002-whole", "_bucket")
+    assert sorted((r[0], r[1]) for r in table.read().collect()) == [(1, 2), (2, 2)]
+    table.upsert(session_rows(spark, [{"session_id": 2, "version": 5}]))
+    again = LatestStateTable(spark, path, SESSION_SCHEMA, buckets=2)
+    assert again.parts.current() == ["part=00000004-whole"]
+    assert sorted((r[0], r[1]) for r in again.read().collect()) == [(1, 2), (2, 5)]
+    found = again.lookup(session_rows(spark, [{"session_id": 2}]).select("session_id"))
+    assert [(r[0], r[1]) for r in found.collect()] == [(2, 5)]
