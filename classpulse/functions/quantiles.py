@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,35 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
     return exact_quantiles(df, keys, value, {name: 0.5}, weight)
 
 
+def spread_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                  weight: str | None = None, ranges: int = 4096) -> DataFrame:
+    """Exact median for a few groups of very many values, such as one per week.
+
+    No task sorts a whole group: values are counted in ``ranges`` of equal width, and only
+    the range that holds the middle is put in order. One row per group is broadcast.
+    """
+    keys = list(keys)
+    freq = F.count("*") if weight is None else F.sum(weight)
+    counted = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
+                                                         *([weight] if weight else []))
+               .groupBy(*keys, "_v").agg(freq.alias("_k")))
+    limits = counted.groupBy(*keys).agg(F.min("_v").alias("_least"), F.max("_v").alias("_most"),
+                                        F.sum("_k").alias("_n"))
+    placed = counted.join(F.broadcast(limits), keys).withColumn("_range", F.coalesce(
+        F.expr(f"width_bucket(_v, _least, _most, {ranges})"), F.lit(0)))
+    in_order = Window.partitionBy(*keys).orderBy("_range")
+    middle = (placed.groupBy(*keys, "_range", "_n").agg(F.sum("_k").alias("_held"))
+              .withColumn("_before", F.sum("_held").over(in_order) - F.col("_held"))
+              .where("_before + _held > (_n - 1) div 2 AND _before <= _n div 2")
+              .select(*keys, "_range", "_before"))
+    ranked = placed.join(F.broadcast(middle), [*keys, "_range"]).withColumn(
+        "_to", F.col("_before") + F.sum("_k").over(
+            Window.partitionBy(*keys, "_range").orderBy("_v")))
+    return ranked.groupBy(*keys).agg(F.expr(
+        "(min(_v) FILTER (WHERE _to > (_n - 1) div 2) + min(_v) FILTER (WHERE _to > _n div 2)) / 2")
+        .alias(name))
+
+
 def approx_median(value: str | Column, accuracy: int = 10_000) -> Column:
     """A median from a bounded-memory sketch; the result is one of the input values.
 

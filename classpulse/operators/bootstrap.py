@@ -1,75 +1,64 @@
-"""Seeded bootstrap resamples of the modelled sessions, drawn as Spark jobs.
+"""Seeded bootstrap resamples of the modelled sessions.
 
-Replicate ``r`` draws N sessions uniformly with replacement: draw ``j`` of replicate
-``r`` picks the session whose dense index is ``xxhash64(seed, r * N + j) mod N``. The
-draws are generated with ``spark.range`` across all tasks, counted per
-``(replicate, index)`` and joined back to the sessions, so the weights of a replicate
-sum to exactly N, and the same seed gives the same rows under any partitioning.
-
-The dense index numbers sessions 0..N-1 by ``session_id`` within hash buckets of at
-most ``rows_per_bucket`` sessions; bucket offsets come from one small count per
-bucket, so no task ever holds more than one bucket.
+Each replicate draws N sessions uniformly with replacement. Sessions lie in hash buckets;
+a replicate's N draws are first dealt to the buckets by a multinomial draw, then made
+inside each bucket, next to its sessions. So no single draw is ever shuffled, the weights
+of a replicate sum to exactly N, and the same seed gives the same rows under any
+partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.operators.model import REPLICATE
 
+# More sessions than this times the bucket size make the buckets larger.
+MOST_BUCKETS = 4096
 
-def dense_index(sessions: DataFrame, key: str = "session_id",
-                rows_per_bucket: int = 1_000_000) -> tuple[DataFrame, int]:
-    """Number the rows 0..N-1 (ordered by ``key`` within hash buckets); returns (rows, N)."""
-    spark = sessions.sparkSession
-    total = sessions.count()
-    buckets = max(1, -(-total // rows_per_bucket))
-    tagged = sessions.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    sizes = sorted((r["_bucket"], r["n"]) for r in
-                   tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for bucket, n in sizes:
-        offsets.append((int(bucket), running))
-        running += n
-    offset_df = F.broadcast(spark.createDataFrame(offsets, "_bucket bigint, _offset bigint"))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
-    indexed = (tagged.join(offset_df, "_bucket")
-               .withColumn("_idx", F.col("_offset") + rank)
-               .drop("_bucket", "_offset"))
-    return indexed, total
-
-
-def draw_counts(spark, total: int, replicates: int = 100, seed: int = 7919,
-                rows_per_task: int = 2_000_000) -> DataFrame:
-    """``(_idx, replicate, weight)``: how often each dense index is drawn per replicate.
-
-    The result is hash-partitioned by ``_idx``, so joining it to indexed sessions on
-    ``_idx`` moves only the session side.
-    """
-    draws_total = replicates * total
-    parts = max(spark.sparkContext.defaultParallelism, -(-draws_total // rows_per_task))
-    draws = spark.range(0, draws_total, numPartitions=parts).select(
-        (F.col("id") / F.lit(total)).cast("int").alias(REPLICATE),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_idx"))
-    return (draws.repartition(parts, "_idx").groupBy("_idx", REPLICATE)
-            .agg(F.count(F.lit(1)).cast("int").alias("weight")))
+
+def draw_sessions(sessions: DataFrame, replicates: int = 100, seed: int = 7919,
+                  key: str = "session_id", rows_per_bucket: int = 20_000) -> DataFrame:
+    """``key`` and ``draws``: how often each session is drawn, an array over the replicates."""
+    placed = sessions.select(key)
+    total = placed.count()
+    buckets = max(1, min(MOST_BUCKETS, -(-total // rows_per_bucket)))
+    placed = placed.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    held = np.zeros(buckets)
+    for row in placed.groupBy("_bucket").agg(F.count("*").alias("n")).collect():
+        held[row["_bucket"]] = row["n"]
+    dealt = [np.random.default_rng([seed, r]).multinomial(total, held / max(total, 1))
+             for r in range(replicates)]
+
+    def draw(bucket: pa.Table) -> pa.Table:
+        number = bucket["_bucket"][0].as_py()
+        ids = np.sort(bucket[key].to_numpy())
+        times = np.empty((len(ids), replicates), np.int16)
+        for r in range(replicates):
+            # Bucket 0 would otherwise repeat the stream that dealt the draws.
+            rng = np.random.default_rng([seed, r, number + 1])
+            times[:, r] = np.bincount(rng.integers(len(ids), size=dealt[r][number]),
+                                      minlength=len(ids))
+        ends = np.arange(len(ids) + 1, dtype=np.int32) * replicates
+        return pa.table({key: ids, "draws": pa.ListArray.from_arrays(ends, times.ravel())})
+
+    return placed.groupBy("_bucket").applyInArrow(draw, f"{key} long, draws array<smallint>")
 
 
-def weighted_sessions(indexed: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every (replicate, drawn session) with its weight and the session's columns."""
-    return counts.join(indexed, "_idx").drop("_idx")
+def weighted_rows(drawn: DataFrame) -> DataFrame:
+    """Rows with ``draws``, once per replicate that drew them, with their ``weight`` there."""
+    return (drawn.select("*", F.posexplode("draws").alias(REPLICATE, "weight")).drop("draws")
+            .where("weight > 0").withColumn("weight", F.col("weight").cast("int")))
 
 
 def bootstrap_weights(sessions: DataFrame, replicates: int = 100, seed: int = 7919,
-                      key: str = "session_id") -> DataFrame:
+                      key: str = "session_id", rows_per_bucket: int = 20_000) -> DataFrame:
     """``(replicate, session_id, weight)`` for every session drawn at least once."""
-    spark = sessions.sparkSession
-    indexed, total = dense_index(sessions.select(key), key)
-    if total == 0:
-        return spark.createDataFrame([], f"{REPLICATE} int, {key} long, weight int")
-    counts = draw_counts(spark, total, replicates, seed)
-    return weighted_sessions(indexed, counts).select(REPLICATE, key, "weight")
+    drawn = draw_sessions(sessions, replicates, seed, key, rows_per_bucket)
+    return weighted_rows(drawn).select(REPLICATE, key, "weight")
 
 
 def replicate_coverage(strata: DataFrame, replicate_strata: DataFrame, replicates: int,

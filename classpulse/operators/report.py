@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.calendar import week_month
+from classpulse.functions.quantiles import spread_median
 from classpulse.operators.model import REPLICATE
 
 REPORT_GRAINS = {
@@ -103,7 +104,7 @@ def grain_members(counts: DataFrame, grains: dict[str, list[str]],
 
 def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
                             strata_cols: Sequence[str], grains: dict[str, list[str]],
-                            bootstrap: bool) -> DataFrame:
+                            bootstrap: bool, large_groups: bool = False) -> DataFrame:
     """``mar`` and ``mar_range`` (and ``mar_p05``/``mar_p95`` with replicates) per group.
 
     ``expected`` has the stratum columns, ``expected`` and, for the bootstrap,
@@ -111,16 +112,27 @@ def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
     replicates; the interval is the 5%-95% range across replicates of the group's
     mean residual; ``mar_range`` is the mean across replicates of the largest minus
     the smallest residual.
+
+    A stratum's expected counts of all replicates travel as one array. Rows are brought
+    together by group before the array is taken apart, so the many (row, replicate) pairs
+    are never shuffled. With ``large_groups``, for few groups that are too large for one
+    task, they are aggregated where they are instead.
     """
     members = grain_members(counts, grains, [*strata_cols, "head_count", "_k"])
     gid = ["_gid", "_gid2"]
     keys = members.select("type", *gid, *ALL_KEYS).distinct()
-    rep = [REPLICATE] if bootstrap else []
-    scored = (members.select(*gid, *strata_cols, "head_count", "_k")
-              .join(expected.select(*rep, *strata_cols, "expected"), list(strata_cols))
-              .select(*gid, *rep, (F.col("head_count") - F.col("expected")).alias("_v"), "_k"))
-    pooled = scored.groupBy(*gid).agg(F.percentile("_v", F.lit(0.5), F.col("_k")).alias("mar"))
-    per_rep = scored.groupBy(*gid, *rep).agg(
+    rep = F.col(REPLICATE) if bootstrap else F.lit(0)
+    fitted = expected.groupBy(*strata_cols).agg(
+        F.collect_list(F.struct(rep.alias("_rep"), "expected")).alias("_fits"))
+    rows = (members.select(*gid, *strata_cols, "head_count", "_k")
+            .join(fitted, list(strata_cols)).select(*gid, "head_count", "_k", "_fits"))
+    if not large_groups:
+        rows = rows.repartition(*gid)
+    scored = rows.select(*gid, "head_count", "_k", F.explode("_fits").alias("_fit")).select(
+        *gid, "_fit._rep", (F.col("head_count") - F.col("_fit.expected")).alias("_v"), "_k")
+    pooled = (spread_median(scored, gid, "_v", "mar", "_k") if large_groups else
+              scored.groupBy(*gid).agg(F.percentile("_v", F.lit(0.5), F.col("_k")).alias("mar")))
+    per_rep = scored.groupBy(*gid, "_rep").agg(
         (F.sum(F.col("_k") * F.col("_v")) / F.sum("_k")).alias("_mean"),
         (F.max("_v") - F.min("_v")).alias("_range"))
     across = [F.avg("_range").alias("mar_range")]
@@ -157,9 +169,10 @@ def label_report(df: DataFrame, with_interval: bool, with_branch_name: bool = Tr
 
 
 def weekly_report(modelled: DataFrame, expected: DataFrame, strata_cols: Sequence[str],
-                  bootstrap: bool, grains: dict[str, list[str]] = REPORT_GRAINS) -> DataFrame:
+                  bootstrap: bool, grains: dict[str, list[str]] = REPORT_GRAINS,
+                  large_groups: bool = False) -> DataFrame:
     """The report rows of every grain from modelled sessions and expected counts."""
     attendance = attendance_by_grain(modelled, grains)
     residuals = residual_stats_by_grain(residual_counts(modelled, strata_cols), expected,
-                                        strata_cols, grains, bootstrap)
+                                        strata_cols, grains, bootstrap, large_groups)
     return label_report(join_on_keys(attendance, residuals), with_interval=bootstrap)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.functions.calendar import week_month
+from classpulse.functions.quantiles import spread_median
 from classpulse.operators import bias, bootstrap, effects, report
 from classpulse.operators.model import CELL, REPLICATE
 from classpulse.plans.scoring import ADJUSTED, MONTH, ScoringRun
@@ -148,13 +149,9 @@ def residual_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median full-fit residual of all modelled sessions per week."""
     rows = _run(spark, data_dir).residuals
-    counted = rows.groupBy("week", "residual", "head_count").agg(F.count(F.lit(1)).alias("_k"))
-    return counted.groupBy("week").agg(
-        F.percentile("residual", F.lit(0.5), F.col("_k")).alias("mar"),
-        F.sum("_k").cast("bigint").alias("num_sessions"),
-        F.sum(F.col("_k") * F.col("head_count")).cast("double").alias("total_attendance"))
-
-
+    totals = rows.groupBy("week").agg(F.count("*").alias("num_sessions"),
+                                      F.sum("head_count").alias("total_attendance"))
+    return spread_median(rows, ["week"], "residual", "mar").join(totals, "week")
 
 
 def effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +170,6 @@ def weekly_chain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     expected = run.replicate_expected(run.bootstrap_fit, run.full_fit, run.strata, MONTH)
     rows = report.weekly_report(run.modelled, expected, [*MONTH, *CELL], bootstrap=True,
-                                grains={"week": ["week"]})
+                                grains={"week": ["week"]}, large_groups=True)
     return rows.select("month", "week", "median_attendance", "mar", "mar_p05", "mar_p95",
                        "mar_range", "num_sessions", "total_attendance")

@@ -96,36 +96,24 @@ class ScoringRun:
         return report.weekly_report(self.modelled, expected, [*MONTH, *CELL], bootstrap=False)
 
     # Bootstrap ----------------------------------------------------------------------
-    @cached_property
-    def session_count(self) -> int:
-        return self.modelled.count()
-
     @cached_property
     def draws(self) -> DataFrame:
-        """Draw counts per (dense session index, replicate), partitioned by the index."""
+        """How often each modelled session is drawn in every replicate."""
         s = self.settings
-        counts = bootstrap.draw_counts(self.spark, max(self.session_count, 1), s.replicates, s.seed)
-        return counts.checkpoint(eager=True)
-
-    def indexed(self, sessions: DataFrame) -> DataFrame:
-        return bootstrap.dense_index(sessions)[0]
+        return bootstrap.draw_sessions(self.modelled, s.replicates, s.seed).checkpoint(eager=True)
 
     @cached_property
     def weights(self) -> DataFrame:
-        if self.session_count == 0:
-            return bootstrap.bootstrap_weights(self.modelled.select("session_id"))
-        indexed = self.indexed(self.modelled.select("session_id"))
-        return bootstrap.weighted_sessions(indexed, self.draws).select(
-            REPLICATE, "session_id", "weight")
+        return bootstrap.weighted_rows(self.draws).select(REPLICATE, "session_id", "weight")
 
     def replicate_strata(self, factors: list[str], sessions: DataFrame) -> DataFrame:
         """Weighted strata of every replicate: each session counts as often as it was drawn.
 
-        The dense index depends only on the session ids, so the same draws apply to
-        the sessions with any extra factor columns.
+        The draws depend only on the session ids, so they also apply to the sessions with
+        any extra factor columns.
         """
         columns = sessions.select("session_id", "head_count", *factors, *CELL)
-        weighted = bootstrap.weighted_sessions(self.indexed(columns), self.draws)
+        weighted = bootstrap.weighted_rows(columns.join(self.draws, "session_id"))
         return model_strata(weighted, factors, CELL, weight="weight", by_replicate=True)
 
     @cached_property

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from classpulse.operators.bootstrap import bootstrap_weights, dense_index, replicate_coverage
+from classpulse.operators.bootstrap import bootstrap_weights, draw_sessions, replicate_coverage
 from classpulse.operators.model import CELL
 from classpulse.plans import modelling
 from classpulse.plans.scoring import ScoringRun
@@ -10,10 +10,11 @@ def sessions(spark, n):
     return spark.range(0, n).select((F.col("id") * 7 + 3).alias("session_id"))
 
 
-def test_dense_index_is_a_permutation(spark):
-    indexed, total = dense_index(sessions(spark, 2500), rows_per_bucket=300)
-    idx = sorted(r["_idx"] for r in indexed.collect())
-    assert total == 2500 and idx == list(range(2500))
+def test_draws_hold_every_session_once_over_many_buckets(spark):
+    rows = draw_sessions(sessions(spark, 2500), replicates=4, rows_per_bucket=300).collect()
+    assert sorted(r["session_id"] for r in rows) == [k * 7 + 3 for k in range(2500)]
+    assert [sum(r["draws"][k] for r in rows) for k in range(4)] == [2500] * 4
+    assert bootstrap_weights(sessions(spark, 0)).count() == 0
 
 
 def test_weights_sum_to_n_and_leave_a_third_out(spark):

@@ -83,3 +83,18 @@ def test_parse_us_date(spark):
     df = spark.createDataFrame([("8-5-2019",), ("02-30-2019",), ("junk",), (None,)], "t string")
     got = [r[0] for r in df.select(calendar.parse_us_date("t")).collect()]
     assert got == [datetime(2019, 8, 5), None, None, None]
+
+
+def test_spread_median_is_exact(spark):
+    import numpy as np
+    from classpulse.functions.quantiles import spread_median
+    rng = np.random.default_rng(3)
+    groups = {"even": rng.normal(size=400), "odd": rng.integers(-3, 3, 301) / 1.0,
+              "one": np.array([4.5]), "same": np.full(7, 2.0), "far": np.array([1.0, 2.0, 1e9, 3.0])}
+    rows = [(g, float(v), 1 + k % 3) for g, values in groups.items() for k, v in enumerate(values)]
+    df = spark.createDataFrame([*rows, ("odd", None, 1)], "g string, v double, w int")
+    for weight in (None, "w"):
+        got = {r["g"]: r["m"] for r in spread_median(df, ["g"], "v", "m", weight, ranges=16).collect()}
+        for g in groups:
+            want = np.median([v for h, v, w in rows if h == g for _ in range(w if weight else 1)])
+            assert abs(got[g] - want) < 1e-12, (g, weight)
