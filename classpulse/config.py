@@ -56,8 +56,8 @@ class ScoringSettings:
     bias_low: Fraction = Fraction(1, 10)
     bias_high: Fraction = Fraction(9, 10)
     gate_share: Fraction = Fraction(1, 10)
-    tolerance: float = 1e-13
-    max_sweeps: int = 500
+    tolerance: float = 1e-8
+    max_passes: int = 60
     round_digits: int = 9
 
 

@@ -8,15 +8,14 @@ likelihood depends on the data only through the session count ``n`` and head-cou
 total ``y`` of each stratum, and the maximum-likelihood fit is the one whose
 expected totals match the observed totals of every level of every factor.
 
-The fit is iterative proportional fitting (Deming and Stephan, 1940) run as Spark
-jobs. The strata are collapsed once into one checkpointed row per
-``(replicate, cell)`` that holds the cell's head-count total and a map from each of
-its month (and group) levels to that stratum's session count; the map has at most
-months x groups entries. A sweep computes every cell's effect within its own row,
-against a broadcast map of the small-factor effects per replicate, and the only
-shuffle is the aggregate of fitted totals per (replicate, level), a few numbers per
-replicate. The month (and group) effects are updated on the driver from that
-aggregate, with SQUAREM extrapolation. Many replicates are fitted in the same jobs.
+For given month (and group) effects the best cell effects are known: a cell's head count
+divided by its weighted sessions. What is left to search is the few effects of the small
+factors, and that search takes Newton steps. The strata are collapsed once into one
+checkpointed row per ``(replicate, cell)`` with the cell's head count and an array of its
+session counts per combination of small-factor levels. A pass works out every cell's
+expected shares within its own row and adds up, per replicate, one vector and one small
+matrix over those combinations; the driver solves for the step. Many replicates are fitted
+in the same passes, and a fit takes a handful of them.
 
 Levels whose head-count total is 0 or less get expected 0 and are left out of the
 other sums. In a bootstrap replicate a level that drew no sessions keeps the
@@ -27,17 +26,17 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL = ["room_key", "hour_group", "weekday_group"]
 REPLICATE = "replicate"
-# Joins the small-factor values of a stratum into one level key (unit separator).
-LEVEL_SEP = "\u001f"
 
 
 class FitDidNotConverge(RuntimeError):
@@ -66,13 +65,14 @@ class FittedModel:
 
     ``small`` maps each small factor (month, group) to ``{(replicate, level): effect}``;
     ``cells`` holds ``(replicate, *cell, cell_effect)``. Expected counts are products
-    of effects and do not depend on how the effects are scaled.
+    of effects and do not depend on how the effects are scaled. ``passes`` counts how often
+    the fit read the strata.
     """
 
     small: dict[str, dict[tuple[int, str], float]]
     cells: DataFrame
     cell: list[str]
-    sweeps: int
+    passes: int
 
     def small_frame(self, spark: SparkSession, factor: str) -> DataFrame:
         rows = [(int(r), level, float(v)) for (r, level), v in self.small[factor].items()]
@@ -116,26 +116,87 @@ class FittedModel:
         return out
 
 
-# A gap up to NOISE_GAP that has not shrunk for STALLED_STEPS steps ends a fit.
-NOISE_GAP = 1e-9
-STALLED_STEPS = 3
+# A Newton step squares a small relative error, so the step from a gap below this one ends at
+# the accuracy of floating-point sums.
+LAST_STEP_GAP = 1e-8
 
 
-def _collect_small(df: DataFrame, keys: list[str], value: str) -> dict[tuple, float]:
-    return {tuple(r[k] for k in keys): float(r[value] or 0.0) for r in df.collect()}
+def _cell_moments(effects: dict[int, np.ndarray], width: int):
+    """A function that adds up, per replicate, what a Newton step needs from its cells.
+
+    With ``p`` a cell's expected shares of the combinations and ``y`` its head count, these
+    are ``y log(weighted sessions)``, ``y p`` and ``y p p'``, one row per number.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            replicate = batch["replicate"].to_numpy()
+            y = batch["_yc"].to_numpy(zero_copy_only=False)
+            counts = batch["_counts"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            order = np.argsort(replicate, kind="stable")
+            starts = np.flatnonzero(np.diff(replicate[order], prepend=-1))
+            for rows in np.split(order, starts[1:]) if len(order) else []:
+                number = int(replicate[rows[0]])
+                weighted = counts[rows] * effects[number]
+                total = np.maximum(weighted.sum(axis=1), np.finfo(float).tiny)
+                shares = weighted / total[:, None]
+                scaled = shares * y[rows, None]
+                part = np.concatenate([[y[rows] @ np.log(total)], scaled.sum(axis=0),
+                                       (shares.T @ scaled).ravel()])
+                sums[number] = sums.get(number, 0.0) + part
+        for number, part in sums.items():
+            yield pa.record_batch({REPLICATE: pa.array(np.full(len(part), number, np.int32)),
+                                   "place": pa.array(np.arange(len(part), dtype=np.int32)),
+                                   "part": pa.array(part)})
+    return add_up
+
+
+class _Search:
+    """The Newton search of one replicate's small-factor effects, on a log scale."""
+
+    def __init__(self, design: np.ndarray, observed: np.ndarray, start: np.ndarray,
+                 active: np.ndarray):
+        self.design, self.active = design, active  # combinations x levels; per combination
+        self.observed = observed * active
+        self.at, self.step, self.best = start, np.zeros_like(start), -math.inf
+        self.gap, self.done = math.inf, False
+
+    def effects(self) -> np.ndarray:
+        """Per combination; 0 where it has a level without head count."""
+        return np.exp(self.design @ self.at) * self.active
+
+    def advance(self, sums: np.ndarray, tolerance: float) -> None:
+        """Take the next step, or halve the last one if it made the fit worse."""
+        width = len(self.observed)
+        fitted, second = sums[1:1 + width], sums[1 + width:].reshape(width, width)
+        likelihood = self.observed @ (self.design @ self.at) - sums[0]
+        wanted = self.design.T @ self.observed
+        gradient = wanted - self.design.T @ fitted
+        gap = float(np.max(np.abs(gradient) / wanted, initial=0.0))
+        worse = likelihood < self.best - 1e-9 * abs(self.best)
+        if worse and gap > LAST_STEP_GAP and np.abs(self.step).max() > 1e-6:
+            self.step = self.step / 2
+            self.at = self.at - self.step
+            return
+        self.best, self.gap = max(likelihood, self.best), gap
+        curvature = self.design.T @ (np.diag(fitted) - second) @ self.design
+        # Effects are only known up to a common factor, so the matrix has no plain inverse.
+        self.step = np.linalg.lstsq(curvature, gradient, rcond=1e-12)[0]
+        self.at = self.at + self.step
+        self.done = gap <= max(tolerance, LAST_STEP_GAP)
 
 
 def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
                 cell: Sequence[str] = CELL, start: FittedModel | None = None,
-                tolerance: float = 1e-13, max_sweeps: int = 500) -> FittedModel:
-    """Fit ``m[month] * c[cell] (* g[group] ...)`` to strata by proportional fitting.
+                tolerance: float = LAST_STEP_GAP, max_passes: int = 60) -> FittedModel:
+    """Fit ``m[month] * c[cell] (* g[group] ...)`` to strata with Newton steps.
 
     ``strata`` has the factor columns, ``sessions`` and ``head_count_total``, and
     optionally ``replicate`` (many models are then fitted at once). ``start`` gives
     the starting small-factor effects (its replicate 0), for instance the
-    full-sample fit when fitting bootstrap replicates. Raises ``FitDidNotConverge``
-    when the largest relative gap between fitted and observed totals is still above
-    ``tolerance`` after ``max_sweeps`` sweeps and is more than rounding noise.
+    full-sample fit when fitting bootstrap replicates. The last step is taken from a largest
+    relative gap between fitted and observed totals of ``tolerance`` or less; raises
+    ``FitDidNotConverge`` when ``max_passes`` passes do not get there.
     """
     spark = strata.sparkSession
     small, cell = list(small_factors), list(cell)
@@ -145,152 +206,81 @@ def fit_poisson(strata: DataFrame, small_factors: Sequence[str] = ("month",),
                        F.col("head_count_total").cast("double").alias("_y"))
 
     # Levels whose head-count total is 0 or less are inactive: expected 0.
-    small_totals = {f: _collect_small(rows.groupBy(REPLICATE, f).agg(F.sum("_y").alias("y")),
-                                      [REPLICATE, f], "y") for f in small}
-    inactive = {f: {k for k, v in tot.items() if v <= 0} for f, tot in small_totals.items()}
+    totals: dict[str, dict[tuple[int, str], float]] = {f: defaultdict(float) for f in small}
+    seen = rows.groupBy(REPLICATE, *small).agg(F.sum("_y").alias("y")).collect()
+    for r in seen:
+        for f in small:
+            totals[f][r[REPLICATE], r[f]] += r["y"] or 0.0
+    combinations = sorted({tuple(r[f] for f in small) for r in seen})
     usable = F.lit(True)
     for f in small:
-        if inactive[f]:
-            bad = spark.createDataFrame([(int(r), lv) for (r, lv) in inactive[f]],
-                                        f"{REPLICATE} int, {f} string").withColumn(f"_dead_{f}", F.lit(True))
-            rows = rows.join(F.broadcast(bad), [REPLICATE, f], "left")
+        if inactive := [k for k, y in totals[f].items() if y <= 0]:
+            dead = spark.createDataFrame([(int(r), level) for r, level in inactive],
+                                         f"{REPLICATE} int, {f} string")
+            rows = rows.join(F.broadcast(dead.withColumn(f"_dead_{f}", F.lit(True))),
+                             [REPLICATE, f], "left")
             usable = usable & F.col(f"_dead_{f}").isNull()
 
-    # One row per (replicate, cell): its totals and, per small-factor level, the
-    # session count and head count of its stratum (at most months x groups entries).
-    level = F.concat_ws(LEVEL_SEP, *[F.col(f) for f in small]) if small else F.lit("")
+    width = len(combinations)
+    numbers = spark.createDataFrame([(*c, k) for k, c in enumerate(combinations)], ", ".join(
+        [*(f"{f} string" for f in small), "_place int"]))
+    places = F.array(*[F.lit(k) for k in range(width)]).cast("array<int>")
 
-    def entry(value: str) -> F.Column:
-        return F.when(usable, F.struct(level.alias("k"), F.col(value).alias("v")))
+    def by_place(value: str) -> Column:
+        held = F.map_from_entries(F.collect_list(F.when(usable, F.struct("_place", value))))
+        return F.transform(places, lambda k: F.coalesce(F.try_element_at(held, k), F.lit(0.0)))
 
-    per_cell = (rows.groupBy(REPLICATE, *cell)
+    per_cell = (rows.join(F.broadcast(numbers), small).groupBy(REPLICATE, *cell)
                 .agg(F.sum("_y").alias("_yall"), F.sum(F.when(usable, F.col("_y"))).alias("_yc"),
-                     F.map_from_entries(F.collect_list(entry("_n"))).alias("_nmap"),
-                     F.map_from_entries(F.collect_list(entry("_y"))).alias("_ymap"))
+                     by_place("_n").alias("_counts"), by_place("_y").alias("_heads"))
                 .withColumn("_active", (F.col("_yall") > 0) & (F.coalesce("_yc", F.lit(0.0)) > 0))
                 .checkpoint(eager=True))
-    active_cells = per_cell.where(F.col("_active"))
-
-    level_totals = (active_cells.select(REPLICATE, F.explode("_ymap").alias("k", "y"))
-                    .groupBy(REPLICATE, "k").agg(F.sum("y").alias("y")).collect())
-    level_keys: dict[int, list[str]] = defaultdict(list)
-    targets: dict[str, dict[tuple[int, str], float]] = {f: defaultdict(float) for f in small}
-    for r in level_totals:
-        rep, key = r[REPLICATE], r["k"]
-        level_keys[rep].append(key)
-        for f, value in zip(small, key.split(LEVEL_SEP) if small else []):
-            targets[f][(rep, value)] += float(r["y"])
-    effects: dict[str, dict[tuple[int, str], float]] = {}
-    for f in small:
-        init = start.small.get(f, {}) if start is not None else {}
-        effects[f] = {(r, lv): (0.0 if y <= 0 else init.get((0, lv), 1.0) or 1.0)
-                      for (r, lv), y in targets[f].items()}
-        for (r, lv) in inactive[f]:
-            effects[f][(r, lv)] = 0.0
-
-    model = FittedModel(effects, None, cell, 0)
-
-    def level_effects(current) -> DataFrame:
-        """Per replicate, a map from level key to the product of its small effects."""
-        out = []
-        for rep, keys in level_keys.items():
-            products = {}
-            for key in keys:
-                product = 1.0
-                for f, value in zip(small, key.split(LEVEL_SEP) if small else []):
-                    product *= current[f].get((rep, value), 1.0)
-                products[key] = product
-            out.append((int(rep), products))
-        return F.broadcast(spark.createDataFrame(
-            out, f"{REPLICATE} int, _emap map<string, double>"))
-
-    def with_cell_effects(current) -> DataFrame:
-        """Each active cell's effect given the small effects, computed within its row."""
-        weight = F.aggregate(
-            F.map_entries("_nmap"), F.lit(0.0),
-            lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at("_emap", e["key"]),
-                                                         F.lit(1.0)))
-        return (active_cells.join(level_effects(current), REPLICATE, "left")
-                .withColumn("_c", F.coalesce(F.try_divide(F.col("_yc"), weight), F.lit(0.0))))
-
-    jobs = 0
-
-    def sweep(current: dict[str, dict[tuple[int, str], float]]):
-        """One proportional-fitting sweep: returns the updated effects and, per
-        replicate, the largest relative gap between fitted and observed small-level
-        totals at ``current`` (the cell totals always match after the cell step)."""
-        nonlocal jobs
-        jobs += 1
-        model.small = current
-        margins = (with_cell_effects(current)
-                   .select(REPLICATE, "_c", F.explode("_nmap").alias("k", "n"))
-                   .groupBy(REPLICATE, "k").agg(F.sum(F.col("n") * F.col("_c")).alias("d"))
-                   .collect())
-        d = {(r[REPLICATE], *(r["k"].split(LEVEL_SEP) if small else [])): float(r["d"])
-             for r in margins}
-        updated = {f: dict(v) for f, v in current.items()}
-        gaps: dict[int, float] = defaultdict(float)
-        for i, f in enumerate(small):
-            denom: dict[tuple[int, str], float] = defaultdict(float)
-            fitted: dict[tuple[int, str], float] = defaultdict(float)
-            for key, value in d.items():
-                before, after = 1.0, 1.0
-                for j, g in enumerate(small):
-                    if j != i:
-                        before *= current[g].get((key[0], key[1 + j]), 1.0)
-                        after *= updated[g].get((key[0], key[1 + j]), 1.0)
-                level = (key[0], key[1 + i])
-                fitted[level] += value * before * current[f].get(level, 1.0)
-                denom[level] += value * after
-            for level, y in targets[f].items():
-                if y <= 0 or denom.get(level, 0.0) <= 0:
-                    continue
-                gaps[level[0]] = max(gaps[level[0]], abs(fitted[level] / y - 1.0))
-                updated[f][level] = y / denom[level]
-        return updated, gaps
-
-    def extrapolate(x0, x1, x2, reps):
-        """SQUAREM step (Varadhan and Roland, 2008) per replicate, in log effects."""
-        out = {f: dict(v) for f, v in x2.items()}
-        for rep in reps:
-            keys = [(f, k) for f in small for k in x0[f] if k[0] == rep and x0[f][k] > 0
-                    and x1[f][k] > 0 and x2[f][k] > 0]
-            r = [math.log(x1[f][k] / x0[f][k]) for f, k in keys]
-            v = [math.log(x2[f][k] / x1[f][k]) - a for (f, k), a in zip(keys, r)]
-            rn, vn = math.sqrt(sum(a * a for a in r)), math.sqrt(sum(b * b for b in v))
-            alpha = -1.0 if vn == 0 else min(-1.0, -rn / vn)
-            for (f, k), a, b in zip(keys, r, v):
-                out[f][k] = x0[f][k] * math.exp(-2 * alpha * a + alpha * alpha * b)
-        return out
-
-    x0 = effects
-    converged = not small
-    last_gap = best_gap = math.inf
-    stalled = 0
-    while not converged:
-        if jobs >= max_sweeps:
-            raise FitDidNotConverge(f"no convergence after {jobs} sweeps (gap {last_gap:.3g})")
-        x1, gaps0 = sweep(x0)
-        if max(gaps0.values(), default=0.0) <= tolerance:
-            break
-        x2, gaps1 = sweep(x1)
-        last_gap = max(gaps1.values(), default=0.0)
-        if last_gap <= tolerance:
-            x0 = x1
-            break
-        # Sums over many sessions carry rounding noise, which keeps the gap from shrinking
-        # for good; a small gap that no longer shrinks is as near as the fit can come.
-        stalled = 0 if last_gap < best_gap else stalled + 1
-        best_gap = min(best_gap, last_gap)
-        if stalled >= STALLED_STEPS and last_gap <= NOISE_GAP:
-            x0 = x1
-            break
-        reps = [rep for rep, gap in gaps1.items() if gap > tolerance]
-        x0 = extrapolate(x0, x1, x2, reps)
-    model.small = x0
-
-    dead = per_cell.where(~F.col("_active")).select(REPLICATE, *cell, F.lit(0.0).alias("_c"))
-    final = with_cell_effects(x0).select(REPLICATE, *cell, "_c").unionByName(dead)
-    model.cells = final.withColumnRenamed("_c", "cell_effect").checkpoint(eager=True)
-    model.sweeps = jobs
-    return model
+    active_cells = per_cell.where("_active")
+
+    # Only active cells take part, so the totals to be met are theirs.
+    observed = {r[REPLICATE]: np.array(r[1:]) for r in active_cells.groupBy(REPLICATE).agg(
+        *[F.sum(F.col("_heads")[k]) for k in range(width)]).collect()}
+    levels = [(f, level) for i, f in enumerate(small)
+              for level in sorted({c[i] for c in combinations})]
+    design = np.array([[float(c[small.index(f)] == level) for f, level in levels]
+                       for c in combinations]).reshape(width, len(levels))
+
+    searches: dict[int, _Search] = {}
+    used: dict[int, np.ndarray] = {}
+    for number, held_by in observed.items():
+        begin = np.array([math.log((start.small.get(f, {}).get((0, level), 1.0) if start else 1.0)
+                                   or 1.0) for f, level in levels])
+        used[number] = design.T @ held_by > 0
+        searches[number] = _Search(design[:, used[number]], held_by, begin[used[number]],
+                                   design[:, ~used[number]].sum(axis=1) == 0)
+
+    passes = 0
+    moments = f"{REPLICATE} int, place int, part double"
+    while any(not s.done for s in searches.values()):
+        if passes >= max_passes:
+            gap = max(s.gap for s in searches.values())
+            raise FitDidNotConverge(f"no convergence after {passes} passes (gap {gap:.3g})")
+        passes += 1
+        now = {number: s.effects() for number, s in searches.items() if not s.done}
+        sums = {number: np.zeros(1 + width + width * width) for number in now}
+        parts = (active_cells.where(F.col(REPLICATE).isin([int(n) for n in now]))
+                 .select(REPLICATE, "_yc", "_counts").mapInArrow(_cell_moments(now, width), moments)
+                 .groupBy(REPLICATE, "place").agg(F.sum("part").alias("part")))
+        for r in parts.collect():
+            sums[r[REPLICATE]][r["place"]] = r["part"]
+        for number in now:
+            searches[number].advance(sums[number], tolerance)
+
+    effects: dict[str, dict[tuple[int, str], float]] = {
+        f: {key: 0.0 for key, y in totals[f].items()} for f in small}
+    for number, search in searches.items():
+        for (f, level), value in zip(np.array(levels, object)[used[number]], np.exp(search.at)):
+            effects[f][(number, level)] = float(value)
+    final = spark.createDataFrame([(int(n), s.effects().tolist()) for n, s in searches.items()],
+                                  f"{REPLICATE} int, _effects array<double>")
+    weighted = F.aggregate(F.zip_with("_counts", "_effects", lambda n, e: n * e), F.lit(0.0),
+                           lambda total, x: total + x)
+    cells = (per_cell.join(F.broadcast(final), REPLICATE, "left")
+             .select(REPLICATE, *cell, F.when(F.col("_active"), F.coalesce(
+                 F.try_divide("_yc", weighted), F.lit(0.0))).otherwise(0.0).alias("cell_effect")).checkpoint(eager=True))
+    return FittedModel(effects, cells, cell, passes)

@@ -15,13 +15,14 @@ counts become frequencies of exact percentiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.calendar import week_month
-from classpulse.functions.quantiles import spread_median
 from classpulse.operators.model import REPLICATE
+from classpulse.operators.pooled import pooled_statistics
 
 REPORT_GRAINS = {
     "classDetail": ["branch_id", "week", "slot", "class_name", "class_type", "instructor"],
@@ -30,6 +31,7 @@ REPORT_GRAINS = {
 }
 ROLLUP_GRAINS = {**REPORT_GRAINS, "week": ["week"]}
 ALL_KEYS = ["branch_id", "week", "slot", "class_name", "class_type", "instructor"]
+GROUP = ["_gid", "_gid2"]
 
 
 def by_grains(df: DataFrame, grains: dict[str, list[str]], aggs: Sequence[Column],
@@ -59,11 +61,16 @@ def by_grains(df: DataFrame, grains: dict[str, list[str]], aggs: Sequence[Column
     return out
 
 
-def attendance_by_grain(sessions: DataFrame, grains: dict[str, list[str]]) -> DataFrame:
-    """Median head count, session count and head-count total per group."""
+def attendance_by_grain(sessions: DataFrame, grains: dict[str, list[str]],
+                        counted: bool = False) -> DataFrame:
+    """Median head count, session count and head-count total per group.
+
+    With ``counted``, a row stands for ``_k`` sessions.
+    """
     keys = [k for k in ALL_KEYS if k in sessions.columns]
-    counted = sessions.groupBy(*keys, "head_count").agg(F.count(F.lit(1)).alias("_k"))
-    return by_grains(counted, grains, [
+    held = F.sum("_k") if counted else F.count(F.lit(1))
+    by_count = sessions.groupBy(*keys, "head_count").agg(held.alias("_k"))
+    return by_grains(by_count, grains, [
         F.percentile("head_count", F.lit(0.5), F.col("_k")).alias("median_attendance"),
         F.sum("_k").cast("bigint").alias("num_sessions"),
         F.sum(F.col("_k") * F.col("head_count")).cast("double").alias("total_attendance"),
@@ -76,36 +83,33 @@ def residual_counts(modelled: DataFrame, strata_cols: Sequence[str]) -> DataFram
         F.count(F.lit(1)).alias("_k"))
 
 
+def group_ids(name: str, grain: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a grain and its keys.
+
+    Aggregates and joins key on these two longs instead of on all key columns; a collision
+    is negligible even for billions of groups.
+    """
+    keys = [F.col(k) for k in grain]
+    return [F.xxhash64(F.lit(name), *keys).alias("_gid"),
+            F.xxhash64(F.lit(f"{name}/second"), *keys).alias("_gid2")]
+
+
 def grain_members(counts: DataFrame, grains: dict[str, list[str]],
                   carry: Sequence[str]) -> DataFrame:
-    """One row per (grain group, row of ``counts``) with ``type`` and a group id.
+    """One row per (grain group, row of ``counts``), told apart by the group's ids.
 
     The grains are expanded on the pre-counted rows, which are far fewer than
-    (session, replicate) pairs. The id is two independent 64-bit hashes of the grain
-    and its keys (``_gid``, ``_gid2``), so later aggregates key on two longs and a
-    collision is negligible even for billions of groups.
+    (session, replicate) pairs.
     """
-    parts = []
-    for name, grain in grains.items():
-        full = F.lit(True)
-        for k in grain:
-            full = full & F.col(k).isNotNull()
-        gid = F.xxhash64(F.lit(name), *[F.col(k) for k in grain])
-        gid2 = F.xxhash64(F.lit(f"{name}/second"), *[F.col(k) for k in grain])
-        keys = [F.col(k) if k in grain else F.lit(None).cast(counts.schema[k].dataType).alias(k)
-                for k in ALL_KEYS]
-        parts.append(counts.where(full).select(F.lit(name).alias("type"), gid.alias("_gid"),
-                                               gid2.alias("_gid2"), *keys, *carry))
-    members = parts[0]
-    for part in parts[1:]:
-        members = members.unionByName(part)
-    return members
+    parts = [counts.where(" AND ".join(f"{k} IS NOT NULL" for k in grain))
+             .select(*group_ids(name, grain), *carry) for name, grain in grains.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
                             strata_cols: Sequence[str], grains: dict[str, list[str]],
-                            bootstrap: bool, large_groups: bool = False) -> DataFrame:
-    """``mar`` and ``mar_range`` (and ``mar_p05``/``mar_p95`` with replicates) per group.
+                            bootstrap: bool) -> DataFrame:
+    """``mar`` and ``mar_range`` (and ``mar_p05``/``mar_p95`` with replicates) per group id.
 
     ``expected`` has the stratum columns, ``expected`` and, for the bootstrap,
     ``replicate``. ``mar`` is the median residual pooled over sessions and
@@ -113,43 +117,32 @@ def residual_stats_by_grain(counts: DataFrame, expected: DataFrame,
     mean residual; ``mar_range`` is the mean across replicates of the largest minus
     the smallest residual.
 
-    A stratum's expected counts of all replicates travel as one array. Rows are brought
-    together by group before the array is taken apart, so the many (row, replicate) pairs
-    are never shuffled. With ``large_groups``, for few groups that are too large for one
-    task, they are aggregated where they are instead.
+    A stratum's expected counts of all replicates travel as one array of numbers, and the
+    statistics are worked out on the arrays (``operators/pooled.py``).
     """
-    members = grain_members(counts, grains, [*strata_cols, "head_count", "_k"])
-    gid = ["_gid", "_gid2"]
-    keys = members.select("type", *gid, *ALL_KEYS).distinct()
-    rep = F.col(REPLICATE) if bootstrap else F.lit(0)
-    fitted = expected.groupBy(*strata_cols).agg(
-        F.collect_list(F.struct(rep.alias("_rep"), "expected")).alias("_fits"))
-    rows = (members.select(*gid, *strata_cols, "head_count", "_k")
-            .join(fitted, list(strata_cols)).select(*gid, "head_count", "_k", "_fits"))
-    if not large_groups:
-        rows = rows.repartition(*gid)
-    scored = rows.select(*gid, "head_count", "_k", F.explode("_fits").alias("_fit")).select(
-        *gid, "_fit._rep", (F.col("head_count") - F.col("_fit.expected")).alias("_v"), "_k")
-    pooled = (spread_median(scored, gid, "_v", "mar", "_k") if large_groups else
-              scored.groupBy(*gid).agg(F.percentile("_v", F.lit(0.5), F.col("_k")).alias("mar")))
-    per_rep = scored.groupBy(*gid, "_rep").agg(
-        (F.sum(F.col("_k") * F.col("_v")) / F.sum("_k")).alias("_mean"),
-        (F.max("_v") - F.min("_v")).alias("_range"))
-    across = [F.avg("_range").alias("mar_range")]
+    rows = grain_members(counts, grains, [*strata_cols, "head_count", "_k"])
     if bootstrap:
-        across += [F.percentile("_mean", F.lit(0.05)).alias("mar_p05"),
-                   F.percentile("_mean", F.lit(0.95)).alias("mar_p95")]
-    stats = pooled.join(per_rep.groupBy(*gid).agg(*across), gid)
-    return keys.join(stats, gid).drop(*gid)
+        fitted = rows.join(replicate_arrays(expected, strata_cols), list(strata_cols))
+        return pooled_statistics(fitted.select(*GROUP, "head_count", "_k", "_fits"), GROUP)
+    residual = F.col("head_count") - F.col("expected")
+    return rows.join(expected, list(strata_cols)).groupBy(*GROUP).agg(
+        F.percentile(residual, F.lit(0.5), F.col("_k")).alias("mar"),
+        (F.max(residual) - F.min(residual)).alias("mar_range"))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two grain tables on ``type`` and every key, nulls matching nulls."""
-    cond = left["type"] == right["type"]
-    for k in ALL_KEYS:
-        cond = cond & left[k].eqNullSafe(right[k])
-    extra = [c for c in right.columns if c not in ("type", *ALL_KEYS)]
-    return left.join(right, cond, "inner").select(left["*"], *[right[c] for c in extra])
+def replicate_arrays(expected: DataFrame, strata_cols: Sequence[str]) -> DataFrame:
+    """``_fits``: each stratum's expected counts as an array in replicate order."""
+    fits = F.array_sort(F.collect_list(F.struct(REPLICATE, "expected")))
+    return expected.groupBy(*strata_cols).agg(fits.getField("expected").alias("_fits"))
+
+
+def with_group_ids(report: DataFrame, grains: dict[str, list[str]]) -> DataFrame:
+    """Grain rows with the ids of their group."""
+    ids = {name: group_ids(name, grain) for name, grain in grains.items()}
+    for place, column in enumerate(GROUP):
+        report = report.withColumn(column, F.coalesce(*[
+            F.when(F.col("type") == name, both[place]) for name, both in ids.items()]))
+    return report
 
 
 def label_report(df: DataFrame, with_interval: bool, with_branch_name: bool = True) -> DataFrame:
@@ -169,10 +162,11 @@ def label_report(df: DataFrame, with_interval: bool, with_branch_name: bool = Tr
 
 
 def weekly_report(modelled: DataFrame, expected: DataFrame, strata_cols: Sequence[str],
-                  bootstrap: bool, grains: dict[str, list[str]] = REPORT_GRAINS,
-                  large_groups: bool = False) -> DataFrame:
+                  bootstrap: bool, grains: dict[str, list[str]] = REPORT_GRAINS) -> DataFrame:
     """The report rows of every grain from modelled sessions and expected counts."""
-    attendance = attendance_by_grain(modelled, grains)
-    residuals = residual_stats_by_grain(residual_counts(modelled, strata_cols), expected,
-                                        strata_cols, grains, bootstrap, large_groups)
-    return label_report(join_on_keys(attendance, residuals), with_interval=bootstrap)
+    counts = residual_counts(modelled, strata_cols)
+    if bootstrap:
+        counts = counts.checkpoint()
+    attendance = with_group_ids(attendance_by_grain(counts, grains, counted=True), grains)
+    residuals = residual_stats_by_grain(counts, expected, strata_cols, grains, bootstrap)
+    return label_report(attendance.join(residuals, GROUP), with_interval=bootstrap)

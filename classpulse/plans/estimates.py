@@ -41,7 +41,7 @@ def validate_attendance_model(spark: SparkSession, data_dir: str, folds: int = 5
                 .agg(F.sum("n").alias("sessions"), F.sum("y").alias("head_count_total")))
     s = run.settings
     unseen = fit_poisson(training, MONTH, CELL, start=run.full_fit, tolerance=s.tolerance,
-                         max_sweeps=s.max_sweeps)
+                         max_passes=s.max_passes)
     rows = unseen.expected(counted.withColumnRenamed("fold", REPLICATE), unknown=None)
     rows = run.full_fit.expected(rows.withColumnRenamed("expected", "unseen").drop(REPLICATE))
     scored = F.when(F.col("unseen").isNotNull(), F.col("k"))

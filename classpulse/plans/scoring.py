@@ -81,7 +81,7 @@ class ScoringRun:
     def full_fit(self) -> FittedModel:
         s = self.settings
         return fit_poisson(self.strata, MONTH, CELL, tolerance=s.tolerance,
-                           max_sweeps=s.max_sweeps)
+                           max_passes=s.max_passes)
 
     @cached_property
     def residuals(self) -> DataFrame:
@@ -124,7 +124,7 @@ class ScoringRun:
     def bootstrap_fit(self) -> FittedModel:
         s = self.settings
         return fit_poisson(self.bootstrap_strata, MONTH, CELL, start=self.full_fit,
-                           tolerance=s.tolerance, max_sweeps=s.max_sweeps)
+                           tolerance=s.tolerance, max_passes=s.max_passes)
 
     def replicate_expected(self, model: FittedModel, start: FittedModel,
                            strata: DataFrame, factors: list[str]) -> DataFrame:
@@ -160,14 +160,14 @@ class ScoringRun:
         s = self.settings
         strata = model_strata(grouped, ADJUSTED, CELL)
         return strata, fit_poisson(strata, ADJUSTED, CELL, tolerance=s.tolerance,
-                                   max_sweeps=s.max_sweeps)
+                                   max_passes=s.max_passes)
 
     def adjusted_bootstrap_report(self, grouped: DataFrame) -> DataFrame:
         s = self.settings
         strata, full = self.adjusted_full(grouped)
         rep_strata = self.replicate_strata(ADJUSTED, grouped).checkpoint(eager=True)
         fit = fit_poisson(rep_strata, ADJUSTED, CELL, start=full, tolerance=s.tolerance,
-                          max_sweeps=s.max_sweeps)
+                          max_passes=s.max_passes)
         expected = self.replicate_expected(fit, full, strata, ADJUSTED)
         return report.weekly_report(grouped, expected, [*ADJUSTED, *CELL], bootstrap=True)
 

@@ -91,6 +91,7 @@ def test_agrees_with_newton_fit_three_factors(spark):
                           np.array([r[6] for r in rows], float))
     for r, w in zip(rows, want):
         assert got[(r[0], r[1], r[2], r[4])] == pytest.approx(w, rel=1e-7)
+    assert model.passes <= 8
 
 
 def test_margins_match_on_session_rows(spark):
