@@ -5,10 +5,11 @@ together, level by level, until one digest is left. The sources' digests form a
 whose root stands for the whole dataset. A row is checked by hashing it anew and climbing to
 the root with the digests beside its path, which needs no other row.
 
-The tree is stored as node rows. A row holds a subtree of up to three levels and belongs to the
-row above it by number. A recursive query lets every leaf climb, three levels a step. As all
-leaves of a source meet near its top, upper node rows are stored once for every 19,683 leaves
-below them, so no task has to serve a whole source.
+The tree is stored as node rows. A row holds a subtree of up to six levels and belongs to the
+row above it by number; the top row of a source also holds the source's way to the root. A
+recursive query lets every leaf climb, one row a step. As all leaves of a source meet near its
+top, upper node rows are stored once for every 19,683 leaves below them, so no task has to
+serve a whole source.
 
 Digests are 32 bytes each, and several are hashed together as their lower-case hex text.
 """
@@ -17,16 +18,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.operators.outliers import running_totals
 from classpulse.session import fresh_path
 
 RUN = 3
-BLOCK = RUN ** 3
-# Leaves that share their upper node rows, in blocks of blocks.
-SEGMENT = BLOCK ** 3
+# Levels in a node row, and leaves below it at the bottom.
+STEP = 6
+BLOCK = RUN ** STEP
+# Leaves that find their upper node rows under one number.
+SEGMENT = RUN ** 9
 
 
 def row_digest(columns: list[Column]) -> Column:
@@ -42,11 +45,12 @@ def _levels(leaves: str) -> Column:
     return F.expr(f"size(filter(sequence(0, 39), k -> power({RUN}, k) < {leaves}))")
 
 
-def _next_level(digests: str) -> Column:
+def _next_level(digests: Column) -> Column:
     """The digests of a level's runs, one after the other, from those of the level."""
     size = 32 * RUN
-    return F.expr(f"""aggregate(sequence(0, int((length({digests}) - 1) div {size})), x'', (done, k) ->
-        concat(done, unhex(sha2(lower(hex(substring({digests}, {size} * k + 1, {size}))), 256))))""")
+    runs = F.sequence(F.lit(0), F.floor((F.length(digests) - 1) / size).cast("int"))
+    return F.unhex(F.array_join(F.transform(runs, lambda k: F.sha2(
+        F.lower(F.hex(F.substring(digests, k * size + 1, F.lit(size)))), 256)), ""))
 
 
 def _grow(nodes: DataFrame, most_levels: int, path: str) -> DataFrame:
@@ -56,15 +60,16 @@ def _grow(nodes: DataFrame, most_levels: int, path: str) -> DataFrame:
     """
     spark = nodes.sparkSession
     tops = nodes.where("levels = 0").select("tree", "digest")
-    for height in range(-(-most_levels // 3)):
+    names = [f"d{k}" for k in range(STEP + 1)]
+    for height in range(-(-most_levels // STEP)):
         blocks = (nodes.where("levels > 0").groupBy("tree", "levels", F.expr(f"at div {BLOCK}").alias("at"))
-                  .agg(F.expr("listagg(digest) WITHIN GROUP (ORDER BY at)").alias("d0"))
-                  .withColumn("d1", _next_level("d0")).withColumn("d2", _next_level("d1"))
-                  .withColumn("d3", _next_level("d2")))
-        (blocks.select("tree", "at", F.expr(
-            "slice(array(d0, d1, d2), 1, least(levels, 3))").alias("held"),
-            F.expr("element_at(array(d1, d2, d3), least(levels, 3))").alias("digest"),
-            F.expr("greatest(levels - 3, 0)").alias("levels"))
+                  .agg(F.expr("listagg(digest) WITHIN GROUP (ORDER BY at)").alias("d0")))
+        for below, above in zip(names, names[1:]):
+            blocks = blocks.withColumn(above, _next_level(F.col(below)))
+        (blocks.select("tree", "at", F.slice(F.array(*names[:-1]), 1, F.least("levels", F.lit(STEP)))
+                       .alias("held"),
+                       F.element_at(F.array(*names[1:]), F.least("levels", F.lit(STEP))).alias("digest"),
+                       F.greatest(F.col("levels") - STEP, F.lit(0)).alias("levels"))
          .write.parquet(f"{path}/height={height}"))
         nodes = spark.read.parquet(f"{path}/height={height}")
         tops = tops.unionByName(nodes.where("levels = 0").select("tree", "digest"))
@@ -82,7 +87,24 @@ class Manifest:
 
 def _place(height: str, at: str) -> str:
     """The number under which a leaf finds its node row at a height."""
-    return f"{at} div (CASE {height} WHEN 0 THEN {BLOCK} WHEN 1 THEN {BLOCK ** 2} ELSE {SEGMENT} END)"
+    return f"{at} div (CASE {height} WHEN 0 THEN {BLOCK} ELSE {SEGMENT} END)"
+
+
+def _ways_up(spark: SparkSession, path: str, trees: DataFrame, levels: int) -> DataFrame:
+    """Per source, the runs that its digest goes through on the way to the root, and its
+    place in each of them: ``runs`` and ``places``, in order."""
+    held = spark.read.schema("at long, held array<binary>, height int").parquet(path).select(
+        F.col("at").alias("above"), "height", "held")
+    at = f"(tree div bigint(power({BLOCK}, height)) % {BLOCK} div bigint(power({RUN}, k)))"
+    steps = (trees.select("tree", F.explode(F.sequence(F.lit(0), F.lit(-(-levels // STEP) - 1))).alias("height"))
+             .withColumn("above", F.expr(f"tree div bigint(power({BLOCK}, height + 1))"))
+             .join(held, ["height", "above"])
+             .select("tree", "height", F.expr(f"""transform(sequence(0, size(held) - 1), k -> struct(
+                 substring(held[k], int(32 * ({at} - {at} % {RUN}) + 1), {32 * RUN}) AS run,
+                 int({at} % {RUN}) AS place))""").alias("way")))
+    ways = F.flatten(F.array_sort(F.collect_list(F.struct("height", "way"))).getField("way"))
+    return steps.groupBy("tree").agg(ways.alias("way")).select(
+        "tree", F.col("way.run").alias("runs"), F.col("way.place").alias("places"))
 
 
 def build_manifest(rows: DataFrame, rows_per_task: int = 1_000_000) -> Manifest:
@@ -119,36 +141,32 @@ def build_manifest(rows: DataFrame, rows_per_task: int = 1_000_000) -> Manifest:
                                F.lit(sources).alias("levels"))
     root = _grow(of_trees, sources, f"{path}/root").first()["digest"]
 
-    heights = F.expr("int(ceil(levels / 3))")
-
-    def stored(part: str) -> DataFrame:
-        return spark.read.schema("tree long, at long, held array<binary>, height int").parquet(
-            f"{path}/{part}")
-
-    # Node rows of the sources, and those of the last tree for the leaves of every source.
-    links = []
-    last = "(size - 1)"
+    # A source's node rows, one for each height; a lone leaf has one if there are more sources.
+    trees = trees.withColumn("heights", F.greatest(F.ceil(F.col("levels") / STEP),
+                                                   F.lit(int(sources > 0))).cast("int"))
+    none = "CAST(array() AS array<binary>)"
+    rows_of = trees.where("levels = 0 AND heights > 0").select(
+        "tree", F.lit(0).cast("long").alias("at"), F.expr(none).alias("held"), F.lit(0).alias("height"))
     if most["levels"]:
-        below = f"bigint(power({BLOCK}, greatest(height - 2, 0)))"
-        links.append(stored("sources").join(trees.select("tree", "size"), "tree").select(
-            "tree", "height", F.expr(f"""explode(sequence(at * {below},
-                least((at + 1) * {below} - 1, {_place('height', last)})))""").alias("place"),
-            F.expr(f"bigint(power({BLOCK}, height))").alias("unit"), F.lit(None).cast("long").alias("fixed"),
-            "held"))
+        rows_of = rows_of.unionByName(spark.read.schema(
+            "tree long, at long, held array<binary>, height int").parquet(f"{path}/sources"))
+    rows_of = rows_of.join(trees.select("tree", "size", "heights"), "tree")
     if sources:
-        top = stored("root").select(F.col("at").alias("above"), "held", F.col("height").alias("step"))
-        reach = f"bigint(power({BLOCK}, step))"
-        served = trees.select("tree", "size", heights.alias("done"), F.expr(
-            f"explode(sequence(0, {-(-sources // 3) - 1}))").alias("step"))
-        links.append(served.withColumn("above", F.expr(f"tree div ({reach} * {BLOCK})"))
-                     .join(top, ["step", "above"]).withColumn("height", F.expr("done + step")).select(
-            "tree", "height", F.expr(f"explode(sequence(0L, {_place('height', last)}))").alias("place"),
-            F.lit(1).cast("long").alias("unit"), F.expr(f"tree div {reach} % {BLOCK}").alias("fixed"), "held"))
-    for number, part in enumerate(links):
-        part.write.parquet(f"{path}/nodes/part={number}")
-    numbered_leaves = leaves.join(subroots.withColumnRenamed("digest", "subroot"), "tree").withColumn(
-        "heights", heights + F.lit(-(-sources // 3))).drop("levels")
-    numbered_leaves.write.parquet(f"{path}/leaves")
+        ways = _ways_up(spark, f"{path}/root", trees, sources)
+        top = "height = heights - 1"
+        rows_of = rows_of.join(ways, "tree").withColumns({
+            "runs": F.expr(f"CASE WHEN {top} THEN runs ELSE {none} END"),
+            "places": F.expr(f"CASE WHEN {top} THEN places ELSE CAST(array() AS array<int>) END")})
+    else:
+        rows_of = rows_of.withColumns({"runs": F.expr(none), "places": F.expr("CAST(array() AS array<int>)")})
+    served = f"(CASE height WHEN 0 THEN 1 ELSE bigint(power({BLOCK}, height + 1)) div {SEGMENT} END)"
+    rows_of.select(
+        "tree", "height", F.expr(f"""explode(sequence(at * {served},
+            least((at + 1) * {served} - 1, {_place('height', '(size - 1)')})))""").alias("place"),
+        F.expr(f"bigint(power({BLOCK}, height))").alias("unit"), F.concat("held", "runs").alias("held"),
+        F.size("held").alias("own"), "places").write.parquet(f"{path}/nodes")
+    subtrees = trees.select("tree", "heights").join(subroots.withColumnRenamed("digest", "subroot"), "tree")
+    leaves.drop("levels").join(subtrees, "tree").write.parquet(f"{path}/leaves")
     return Manifest(spark.read.parquet(f"{path}/leaves"), path, root.hex())
 
 
@@ -168,9 +186,11 @@ def climb(manifest: Manifest, claimed: DataFrame) -> DataFrame:
     nodes = f"{manifest.path}/nodes"
     if not start.where("heights > 0").limit(1).count():
         return start.drop("height")
-    held = f"(coalesce(n.fixed, c.at div n.unit % {BLOCK}) div int(power({RUN}, k)))"
-    before = f"substring(n.held[k], int(32 * ({held} - {held} % {RUN}) + 1), int(32 * ({held} % {RUN})))"
-    after = f"substring(n.held[k], int(32 * ({held} + 1) + 1), int(32 * ({RUN - 1} - {held} % {RUN})))"
+    # Levels past the subtree's own are single runs, in which the source's place is known.
+    held = f"""int(CASE WHEN k < n.own THEN c.at div n.unit % {BLOCK} div int(power({RUN}, k))
+        ELSE get(n.places, k - n.own) END)"""
+    before = f"substring(n.held[k], 32 * ({held} - {held} % {RUN}) + 1, 32 * ({held} % {RUN}))"
+    after = f"substring(n.held[k], 32 * ({held} + 1) + 1, 32 * ({RUN - 1} - {held} % {RUN}))"
     steps = "sequence(0, size(n.held) - 1)"
     columns = ", ".join(f"`{c}`" for c in kept)
     return spark.sql(f"""

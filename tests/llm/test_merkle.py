@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from classpulse.llm import merkle
 
 
+# Needs a second node row above the first, under several numbers.
+BLOCKS = merkle.SEGMENT * 2 + 100
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -54,11 +58,11 @@ def test_proofs_match_a_tree_built_directly(spark, sizes):
 
 
 def test_a_deep_tree_shares_upper_rows_by_segment(spark):
-    df = spark.range(merkle.SEGMENT * 2 + 100).select("id", F.lit("a").alias("source"))
+    df = spark.range(BLOCKS).select("id", F.lit("a").alias("source"))
     columns = [F.col("id"), F.col("source")]
     proofs = merkle.prove_rows(df, columns, columns)
-    assert proofs.where("verified").count() == merkle.SEGMENT * 2 + 100
-    rows = [(k, "a") for k in range(merkle.SEGMENT * 2 + 100)]
+    assert proofs.where("verified").count() == BLOCKS
+    rows = [(k, "a") for k in range(BLOCKS)]
     wanted, root = directly(rows)
     for r in proofs.where("id % 9001 = 7").collect():
         assert (r.subroot, r.proof_sha256) == wanted[r.id, r.leaf] and r.root == root
