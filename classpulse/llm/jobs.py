@@ -13,6 +13,7 @@ from classpulse.llm.exact_dedup import find_exact_duplicates
 from classpulse.llm.language import identify_languages, learn_languages
 from classpulse.llm.mixing import mix_sources
 from classpulse.llm.packing import pack_pieces, token_pieces
+from classpulse.llm.phrases import collocations
 from classpulse.llm.records import read_index, read_token_records, write_token_records
 from classpulse.llm.sharding import shard_by_size
 from classpulse.llm.simhash import group_near_duplicates
@@ -110,3 +111,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"),
         "lang_pred", "score", "ambiguous")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_documents(spark, data_dir))
