@@ -15,6 +15,7 @@ from classpulse.llm.mixing import mix_sources
 from classpulse.llm.packing import pack_pieces, token_pieces
 from classpulse.llm.phrases import collocations
 from classpulse.llm.records import read_index, read_token_records, write_token_records
+from classpulse.llm.repeats import remove_repeats
 from classpulse.llm.sharding import shard_by_size
 from classpulse.llm.simhash import group_near_duplicates
 from classpulse.llm.token_counts import encoded_lengths, length_histogram
@@ -116,3 +117,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return remove_repeats(read_documents(spark, data_dir))

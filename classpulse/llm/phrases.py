@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from classpulse.session import fresh_path
 
 # Bytes of text that are indexed at once.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 6_000_000
+# Phrases handed to Spark at once.
+BATCH_ROWS = 100_000
 # Bits of the table of frequent phrases: 8 MB that go to every task.
 TABLE_BITS = 1 << 26
 LONGEST = 4
@@ -220,7 +222,9 @@ def _list_phrases(length: int, tables):
                     keep = _in_table(frequent[level - 1], phrase_hash([names[p] for p in phrase]))
                     begin, size, phrase = begin[keep], size[keep], [p[keep] for p in phrase]
             found = [names[p] for p in phrase]
-            yield _phrases(lang, found, phrase_hash(found), size)
+            for k in range(0, max(len(size), 1), BATCH_ROWS):
+                part = [word[k:k + BATCH_ROWS] for word in found]
+                yield _phrases(lang, part, phrase_hash(part), size[k:k + BATCH_ROWS])
     return enumerate_shards
 
 
