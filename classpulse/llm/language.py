@@ -7,7 +7,6 @@ language whose codeword disagrees least with the classifiers' answers.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as a space.
 TO_LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 # Languages up to which every way to divide them in two gets a classifier.
@@ -64,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and, from 0 to 1, how far the next best codeword is from it."""
-        if text is None or not self.languages or not LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0

@@ -111,7 +111,8 @@ def _block_passes(totals: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
     before = F.sum("held").over(order) - F.col("held")
     return (passes.withColumn("size", F.greatest(F.sum("held").over(whole), F.lit(1)))
             .withColumn("at", F.col("pass") + before / F.col("size"))
-            .where(F.col("at") + F.col("held") / F.col("size") / 2 <= F.col("repeats"))
+            .where((F.col("pass") + 1 <= F.col("repeats") + 1e-9)  # a whole pass leaves nothing out
+                   | (F.col("at") + F.col("held") / F.col("size") / 2 <= F.col("repeats")))
             .groupBy("source", "block", "weight")
             .agg(F.collect_list(F.struct("pass", (F.col("at") / F.col("repeats"))
                                          .alias("position"))).alias("passes")))

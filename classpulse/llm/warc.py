@@ -73,6 +73,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the
     largest id holds the payload and the others refer to it. Rows repeated under that id
     all hold it, as do pages that share a payload and have no id. A null html counts as empty.
+    No pages leave an empty folder.
 
     ``path`` must be reachable from every executor by pyarrow's file systems. A task
     writes one archive under a hidden name and renames it when complete.
@@ -105,6 +106,10 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
      .select("page_id", "url", "html", "digest",
              F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")))
      .mapInArrow(write, "records long").write.format("noop").mode("overwrite").save())
+    # Without any page no task has made the folder, and readers need it.
+    spark = pages.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 class ByteWindow:

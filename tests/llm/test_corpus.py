@@ -3,6 +3,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from classpulse.llm import warc
@@ -98,3 +99,30 @@ def test_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs):
     packed = corpus_pipeline.packed(spark, odd_docs, "")
     assert packed.select("doc_id").distinct().count() == odd_docs.select("doc_id").distinct().count()
     assert corpus_pipeline.packed(spark, no_docs, "").count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_mixing_reads_every_document_at_least_once(spark, seed):
+    # The sizes are such that the largest source is read a little less than once by rounding.
+    rng = np.random.default_rng(seed)
+    docs = [(k, "word " * int(rng.choice([0, 0, 1, 7])), "ab"[int(k % 3 == 0)]) for k in range(1700 + seed)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    assert mix_sources(df, max_repeats=2.0).select("row.doc_id").distinct().count() == len(docs)
+
+
+def test_numerals_are_not_letters(spark, odd_docs):
+    model = learn_languages(odd_docs)
+    assert model.languages
+    assert [model.predict(t)[0] for t in ("² ½", "①", "12", "")] == ["und"] * 4
+    assert model.predict("漢字 und Straße")[0] != "und"
+
+
+def test_no_pages_give_an_empty_archive(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_warc(pages, f"{scratch}/none")
+    assert warc.read_warc(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_corpus_without_labels_is_kept(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == odd_docs.count()
