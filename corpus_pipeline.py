@@ -17,9 +17,15 @@ from classpulse.session import fresh_path, shared_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit two languages nearly as well."""
+    """Drop texts without letters and those that fit two languages nearly as well.
+
+    Languages are learned from the documents' own labels; without any, all documents stay.
+    """
     shared_root(spark)
-    return (identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    return (identify_languages(docs, model)
             .where(~F.col("ambiguous")).select("row.*"))
 
 
