@@ -37,21 +37,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
 
 
 def spread_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                  weight: str | None = None, ranges: int = 4096) -> DataFrame:
+                  weight: str | None = None, ranges: int = 64) -> DataFrame:
     """Exact median for a few groups of very many values, such as one per week.
 
-    No task sorts a whole group: values are counted in ``ranges`` of equal width, and only
-    the range that holds the middle is put in order. One row per group is broadcast.
+    No task sorts a whole group. A quantile sketch of the distinct values cuts them into
+    ``ranges`` that hold about as many each, however far apart the values lie; only the
+    range that holds the middle is put in order. One row per group is broadcast.
     """
     keys = list(keys)
     freq = F.count("*") if weight is None else F.sum(weight)
     counted = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
                                                          *([weight] if weight else []))
                .groupBy(*keys, "_v").agg(freq.alias("_k")))
-    limits = counted.groupBy(*keys).agg(F.min("_v").alias("_least"), F.max("_v").alias("_most"),
-                                        F.sum("_k").alias("_n"))
-    placed = counted.join(F.broadcast(limits), keys).withColumn("_range", F.coalesce(
-        F.expr(f"width_bucket(_v, _least, _most, {ranges})"), F.lit(0)))
+    placed = value_ranges(counted, keys, ranges)
     in_order = Window.partitionBy(*keys).orderBy("_range")
     middle = (placed.groupBy(*keys, "_range", "_n").agg(F.sum("_k").alias("_held"))
               .withColumn("_before", F.sum("_held").over(in_order) - F.col("_held"))
@@ -65,6 +63,15 @@ def spread_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
         .alias(name))
 
 
+def value_ranges(counted: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """Add ``_range``, the range of ``_v`` among its group's, and ``_n``, the sum of ``_k``."""
+    shares = [k / ranges for k in range(1, ranges)] or [0.5]
+    cuts = counted.groupBy(*keys).agg(F.percentile_approx("_v", shares, 50 * ranges).alias("_cuts"),
+                                      F.sum("_k").alias("_n"))
+    return counted.join(F.broadcast(cuts), list(keys)).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))).drop("_cuts")
+
+
 def approx_median(value: str | Column, accuracy: int = 10_000) -> Column:
     """A median from a bounded-memory sketch; the result is one of the input values.
 

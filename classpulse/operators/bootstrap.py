@@ -1,7 +1,7 @@
 """Seeded bootstrap resamples of the modelled sessions.
 
 Each replicate draws N sessions uniformly with replacement. Sessions lie in hash buckets;
-a replicate's N draws are first dealt to the buckets by a multinomial draw, then made
+a replicate's N draws are first dealt to the buckets by multinomial draws, then made
 inside each bucket, next to its sessions. So no single draw is ever shuffled, the weights
 of a replicate sum to exactly N, and the same seed gives the same rows under any
 partitioning.
@@ -16,36 +16,70 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.model import REPLICATE
 
-# More sessions than this times the bucket size make the buckets larger.
-MOST_BUCKETS = 4096
+# Nodes of the tree of buckets that share one above them.
+FAN_OUT = 4096
+
+
+def _deal(level: int, seed: int, replicates: int):
+    """Splits the draws of one node of the tree among the nodes below it, by their sessions."""
+    def split(children: pa.Table) -> pa.Table:
+        children = children.sort_by("node")
+        held = children["held"].to_numpy().astype(float)
+        above, draws = children["above"][0].as_py(), children["dealt"][0].as_py()
+        place = [level, above + 1] if level else []
+        dealt = np.stack([np.random.default_rng([seed, r, *place]).multinomial(draws[r], held / held.sum())
+                          for r in range(replicates)], axis=1)
+        ends = np.arange(len(held) + 1, dtype=np.int32) * replicates
+        return pa.table({"node": children["node"], "dealt": pa.ListArray.from_arrays(ends, dealt.ravel())})
+    return split
+
+
+def deal_draws(held: DataFrame, total: int, buckets: int, replicates: int, seed: int,
+               fan_out: int = FAN_OUT) -> DataFrame:
+    """``node`` (a bucket) and ``dealt``: its number of draws in every replicate.
+
+    The draws go down a tree whose leaves are the buckets (``node``, ``held`` sessions). Each
+    node is split by itself, seeded by its place, so there may be any number of buckets.
+    """
+    spark = held.sparkSession
+    depth = 1
+    while fan_out ** depth < buckets:
+        depth += 1
+    dealt = spark.createDataFrame([(0, [total] * replicates)], "above long, dealt array<long>")
+    for level in range(depth):
+        reach = fan_out ** (depth - 1 - level)
+        nodes = (held.groupBy(F.expr(f"node div {reach}").alias("node")).agg(F.sum("held").alias("held"))
+                 .withColumn("above", F.expr(f"node div {fan_out}")))
+        dealt = (nodes.join(dealt, "above").groupBy("above")
+                 .applyInArrow(_deal(level, seed, replicates), "node long, dealt array<long>")
+                 .withColumnRenamed("node", "above"))
+    return dealt.withColumnRenamed("above", "node")
 
 
 def draw_sessions(sessions: DataFrame, replicates: int = 100, seed: int = 7919,
-                  key: str = "session_id", rows_per_bucket: int = 20_000) -> DataFrame:
+                  key: str = "session_id", rows_per_bucket: int = 20_000,
+                  fan_out: int = FAN_OUT) -> DataFrame:
     """``key`` and ``draws``: how often each session is drawn, an array over the replicates."""
     placed = sessions.select(key)
     total = placed.count()
-    buckets = max(1, min(MOST_BUCKETS, -(-total // rows_per_bucket)))
-    placed = placed.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    held = np.zeros(buckets)
-    for row in placed.groupBy("_bucket").agg(F.count("*").alias("n")).collect():
-        held[row["_bucket"]] = row["n"]
-    dealt = [np.random.default_rng([seed, r]).multinomial(total, held / max(total, 1))
-             for r in range(replicates)]
-
-    def draw(bucket: pa.Table) -> pa.Table:
-        number = bucket["_bucket"][0].as_py()
+    buckets = max(1, -(-total // rows_per_bucket))
+    placed = placed.withColumn("node", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    held = placed.groupBy("node").agg(F.count("*").alias("held")).checkpoint()
+    dealt = deal_draws(held, total, buckets, replicates, seed, fan_out)
+
+    def draw(bucket: pa.Table, share: pa.Table) -> pa.Table:
+        number, draws = share["node"][0].as_py(), share["dealt"][0].as_py()
         ids = np.sort(bucket[key].to_numpy())
         times = np.empty((len(ids), replicates), np.int16)
         for r in range(replicates):
             # Bucket 0 would otherwise repeat the stream that dealt the draws.
             rng = np.random.default_rng([seed, r, number + 1])
-            times[:, r] = np.bincount(rng.integers(len(ids), size=dealt[r][number]),
-                                      minlength=len(ids))
+            times[:, r] = np.bincount(rng.integers(len(ids), size=draws[r]), minlength=len(ids))
         ends = np.arange(len(ids) + 1, dtype=np.int32) * replicates
         return pa.table({key: ids, "draws": pa.ListArray.from_arrays(ends, times.ravel())})
 
-    return placed.groupBy("_bucket").applyInArrow(draw, f"{key} long, draws array<smallint>")
+    return placed.groupBy("node").cogroup(dealt.groupBy("node")).applyInArrow(
+        draw, f"{key} long, draws array<smallint>")
 
 
 def weighted_rows(drawn: DataFrame) -> DataFrame:

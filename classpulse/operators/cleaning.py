@@ -152,18 +152,22 @@ def with_schedule_columns(sessions: DataFrame) -> DataFrame:
     )
 
 
+def scored_classes(sessions: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
+    """Sessions that no catalog entry or keyword rule excludes."""
+    kept = sessions.join(excluded_classes(catalog), "class_name", "left_anti")
+    return drop_keyword_matches(kept, active_cleaning_rules(rules))
+
+
 def eligible_sessions(sessions: DataFrame, catalog: DataFrame, rules: DataFrame,
                       holidays: DataFrame, window: RunWindow) -> DataFrame:
     """Sessions of the window that no closed day, catalog entry or rule excludes.
 
     Adds the calendar and slot columns.
     """
-    active = active_cleaning_rules(rules)
     rows = with_schedule_columns(trailing_window(sessions, window))
     rows = with_business_day(rows, holidays)
     rows = rows.where(~F.coalesce(closed_day_zeros(rows), F.lit(False)))
-    rows = rows.join(excluded_classes(catalog), "class_name", "left_anti")
-    return drop_keyword_matches(rows, active)
+    return scored_classes(rows, catalog, rules)
 
 
 def clean_sessions(current: DataFrame, catalog: DataFrame, rules: DataFrame,

@@ -24,12 +24,17 @@ from classpulse.functions.quantiles import exact_median, exact_quantiles
 VOTE_DIMENSIONS = ["classroom", "class_type", "instructor", "slot"]
 
 
-def class_frequency(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sessions and share per lower-cased class name; N counts null names too."""
-    totals = clean.groupBy(*by).agg(F.count("*").alias("_total"))
+def class_frequency(clean: DataFrame, by: Sequence[str] = (),
+                    weight: str | None = None) -> DataFrame:
+    """Sessions and share per lower-cased class name; N counts null names too.
+
+    With ``weight``, a row stands for that many sessions.
+    """
+    held = F.sum(weight) if weight else F.count("*")
+    totals = clean.groupBy(*by).agg(held.alias("_total"))
     counts = (clean.where(F.col("class_name").isNotNull())
               .groupBy(*by, F.lower("class_name").alias("class_key"))
-              .agg(F.count("*").alias("sessions")))
+              .agg(held.alias("sessions")))
     counts = (counts.join(F.broadcast(totals), list(by)) if by
               else counts.withColumn("_total", F.lit(totals.first()["_total"]).cast("bigint")))
     return counts.withColumn("share", F.col("sessions") / F.col("_total").cast("double"))
@@ -87,7 +92,7 @@ def tail_sessions(clean: DataFrame, tail: DataFrame, by: Sequence[str] = ()) ->
             .join(keys, [*by, "_key"], "left_semi").select(*clean.columns))
 
 
-def _long_form(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def long_form(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (session, dimension) with that dimension's value."""
     kept = [*by, "session_id", "class_name", "head_count"]
     return (clean.select(*kept, *VOTE_DIMENSIONS)
@@ -98,14 +103,14 @@ def _long_form(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def quantile_bands(clean: DataFrame, lower: float = 0.1, upper: float = 0.9,
                    by: Sequence[str] = ()) -> DataFrame:
     """The ``lower`` and ``upper`` head-count quantiles per (dimension, value)."""
-    return exact_quantiles(_long_form(clean, by), [*by, "dimension", "value"], "head_count",
+    return exact_quantiles(long_form(clean, by), [*by, "dimension", "value"], "head_count",
                            {"hc_lower": lower, "hc_upper": upper})
 
 
 def tail_medians(clean: DataFrame, tail: DataFrame, bands: DataFrame,
                  by: Sequence[str] = ()) -> DataFrame:
     """Median head count of each rare class per (dimension, value), beside the band."""
-    rare = _long_form(tail_sessions(clean, tail, by), by).where(F.col("class_name").isNotNull())
+    rare = long_form(tail_sessions(clean, tail, by), by).where(F.col("class_name").isNotNull())
     medians = exact_median(rare, [*by, "dimension", "value", "class_name"], "head_count",
                            "median_head_count")
     return (medians.join(bands, [*by, "dimension", "value"], "left")

@@ -31,6 +31,14 @@ def current_sessions(sessions: DataFrame) -> DataFrame:
     return latest_versions(sessions).select(*SESSION_COLUMNS)
 
 
+def with_superseded_at(sessions: DataFrame) -> DataFrame:
+    """Every version once, with the time from which a higher version counts instead."""
+    once = sessions.dropDuplicates(["session_id", "version"])
+    higher = (Window.partitionBy("session_id").orderBy(F.col("version").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return once.withColumn("superseded_at", F.min("updated_at").over(higher))
+
+
 def duplicate_versions(sessions: DataFrame) -> DataFrame:
     """``(session_id, version)`` pairs delivered in more than one row, with the copy count."""
     return (sessions.groupBy("session_id", "version")

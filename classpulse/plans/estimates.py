@@ -6,12 +6,18 @@ that month and cell never occur together among the modelled sessions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.config import RunWindow
+from classpulse.functions.calendar import wall_clock
 from classpulse.operators import cleaning, outliers, versions
 from classpulse.operators.model import CELL, REPLICATE, fit_poisson, model_strata
 from classpulse.plans.scoring import MONTH, ScoringRun
+from classpulse.sources.readers import read_tables
 
 
 def left_out_sessions(run: ScoringRun, sessions: DataFrame) -> DataFrame:
@@ -94,3 +100,24 @@ def substitute_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return substitutes.join(own, keys, "left").select(
         *keys, "covered_sessions", "substitute_residual", "own_residual",
         (F.col("substitute_residual") - F.col("own_residual")).alias("difference"))
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str,
+                       window: RunWindow = RunWindow(date(2026, 12, 13))) -> DataFrame:
+    """Expected attendance of every session scheduled for the week after the run date.
+
+    Only session versions saved by the end of the run date are used, for the schedule as for
+    the model. A session whose month or room slot is new gets no forecast.
+    """
+    next_day = datetime.combine(window.run_date + timedelta(days=1), time())
+    tables = read_tables(spark, data_dir)
+    known = tables.sessions.where(F.col("updated_at") < wall_clock(next_day))
+    run = ScoringRun(spark, data_dir, window, tables=replace(tables, sessions=known))
+    week = (cleaning.live_sessions(versions.current_sessions(known))
+            .where((F.col("start_time") >= wall_clock(next_day))
+                   & (F.col("start_time") < wall_clock(next_day + timedelta(days=7)))))
+    planned = cleaning.scored_classes(cleaning.with_schedule_columns(week), tables.catalog, tables.rules)
+    planned = outliers.prune_rare_outliers(planned, run.voted_out).where(F.col("room_key").isNotNull())
+    return run.full_fit.expected(planned, unknown=None).select(
+        "session_id", "start_time", "branch_id", "classroom", "class_name", "instructor",
+        F.col("expected").alias("forecast"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.calendar import week_month
 from classpulse.functions.quantiles import spread_median
 from classpulse.operators import bias, bootstrap, effects, report
-from classpulse.operators.model import CELL, REPLICATE
+from classpulse.operators.model import CELL, REPLICATE, fit_poisson
 from classpulse.plans.scoring import ADJUSTED, MONTH, ScoringRun
 
 
@@ -52,7 +52,9 @@ def single_replicate(spark: SparkSession, data_dir: str, replicate: int = 0) ->
     """Residual of every modelled session against one replicate's fit, drawn there or not."""
     run = _run(spark, data_dir)
     strata = run.strata.select(F.lit(replicate).alias(REPLICATE), *MONTH, *CELL)
-    expected = run.bootstrap_fit.expected(strata, fallback=run.full_fit)
+    drawn = run.replicate_strata(MONTH, run.modelled).where(F.col(REPLICATE) == replicate)
+    fit = fit_poisson(drawn.checkpoint(), MONTH, CELL, start=run.full_fit)
+    expected = fit.expected(strata, fallback=run.full_fit)
     sessions = run.pruned.where(F.col("room_key").isNotNull())
     return sessions.join(expected.select(*MONTH, *CELL, "expected"), [*MONTH, *CELL]).select(
         "session_id", "branch_id", week_month("week").alias("month"), "week", "slot",

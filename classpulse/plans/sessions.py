@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classpulse.functions import buckets, calendar
@@ -104,3 +104,18 @@ def room_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir).select(
         "session_id", buckets.weekday_label("weekday").alias("weekday_label"))
+
+
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard spelling of every stored room, class, class type and instructor name.
+
+    Names that differ only in case and white space belong together; the most used spelling
+    is the standard.
+    """
+    fields = ["classroom", "class_name", "class_type", "instructor"]
+    used = (current(spark, data_dir).select(*fields).unpivot([], fields, "field", "spelling")
+            .where(F.col("spelling").isNotNull())
+            .groupBy("field", "spelling").agg(F.count("*").alias("sessions")))
+    plain = F.trim(F.regexp_replace(F.lower("spelling"), r"(?U)\s+", " "))
+    most_used = Window.partitionBy("field", plain).orderBy(F.desc("sessions"), "spelling")
+    return used.select("field", "spelling", F.first("spelling").over(most_used).alias("standard"), "sessions")

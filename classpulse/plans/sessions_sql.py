@@ -148,3 +148,17 @@ SELECT session_id, CASE weekday WHEN 'Monday' THEN '0_Mon' WHEN 'Tuesday' THEN '
   WHEN 'Saturday' THEN '5_Sat' WHEN 'Sunday' THEN '6_Sun' END AS weekday_label
 FROM current_sessions
 """
+
+# Unicode white space; the engine's own class holds only some of it.
+_BLANKS = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+UNIFY_SPELLINGS_SQL = f"""
+WITH latest AS (SELECT DISTINCT session_id, version, classroom, class_name, class_type, instructor
+                FROM class_sessions QUALIFY version = max(version) OVER (PARTITION BY session_id)),
+used AS (SELECT field, spelling, count(*) AS sessions
+         FROM (UNPIVOT latest ON classroom, class_name, class_type, instructor INTO NAME field VALUE spelling)
+         GROUP BY ALL)
+SELECT field, spelling, sessions, first(spelling) OVER (
+    PARTITION BY field, trim(regexp_replace(lower(spelling), '{_BLANKS}', ' ', 'g'))
+    ORDER BY sessions DESC, spelling) AS standard
+FROM used"""

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from classpulse.operators import bootstrap
 from classpulse.operators.bootstrap import bootstrap_weights, draw_sessions, replicate_coverage
 from classpulse.operators.model import CELL
 from classpulse.plans import modelling
@@ -63,3 +64,15 @@ def test_replicate_coverage_lists_lost_levels(spark):
     lost = replicate_coverage(strata, drawn, 2, ["month"], CELL).collect()
     assert {r["replicate"] for r in lost} == {1}
     assert len(lost) == 2 and any("202612" in map(str, r) for r in lost)
+
+
+def test_draws_go_down_a_tree_of_any_depth(spark):
+    sessions = spark.range(3000).withColumnRenamed("id", "session_id")
+    for fan_out in (3, 4096):
+        drawn = bootstrap.draw_sessions(sessions, replicates=5, rows_per_bucket=100, fan_out=fan_out)
+        rows = drawn.collect()
+        times = [[r["draws"][k] for r in rows] for k in range(5)]
+        assert len(rows) == 3000 and [sum(t) for t in times] == [3000] * 5
+        assert all(0.34 < t.count(0) / 3000 < 0.40 for t in times)
+        again = bootstrap.draw_sessions(sessions.repartition(7), replicates=5, rows_per_bucket=100, fan_out=fan_out)
+        assert sorted(rows) == sorted(again.collect())

@@ -1,6 +1,7 @@
 """Model validation and the report history against direct computations."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from classpulse.config import RunWindow
 from classpulse.operators.model import CELL
 from classpulse.plans import backfill, estimates
 from classpulse.plans.scoring import ScoringRun
+from classpulse.sources.readers import read_tables
 from tests.helpers import canonical
 
 
@@ -62,3 +64,36 @@ def test_history_holds_each_week_as_its_own_run_scores_it(spark, small_dir, scra
     assert want and canonical(got.collect(), got.columns) == want
     again = backfill.backfill_weekly_reports(spark, small_dir, first, last, store=store)
     assert canonical(again.collect(), got.columns) == want
+
+
+def test_published_scores_use_only_what_was_known(spark, small_dir):
+    first, last = date(2026, 11, 29), date(2026, 12, 13)
+    got = {(r["branch_id"], r["week"], r["instructor"]): r for r in
+           backfill.report_revisions(spark, small_dir, first, last).collect()}
+    tables, published, revised = read_tables(spark, small_dir), {}, {}
+    for days in (0, 7, 14):
+        day = first + timedelta(days=days)
+        known = tables.sessions.where(F.col("updated_at") < F.lit(day + timedelta(days=1)))
+        for found, sessions in ((published, known), (revised, tables.sessions)):
+            run = ScoringRun(spark, small_dir, RunWindow(day), tables=replace(tables, sessions=sessions))
+            for r in run.full_fit_report.where((F.col("type") == "instructor")
+                                               & (F.col("week") == RunWindow(day).week_key)).collect():
+                found[r["branch_id"], r["week"], r["instructor"]] = (
+                    r["mar"], r["num_sessions"], r["total_attendance"])
+    assert set(got) == set(published) | set(revised) and published != revised
+    for key, row in got.items():
+        for name, found in (("published", published), ("revised", revised)):
+            mar, sessions, attendance = found.get(key, (None, 0, 0.0))
+            assert row[f"{name}_mar"] == (None if mar is None else pytest.approx(mar, abs=1e-6))
+            assert (row[f"{name}_sessions"], row[f"{name}_attendance"]) == (sessions, attendance)
+
+
+def test_forecast_ignores_later_versions(spark, small_dir, tmp_path):
+    rows = estimates.forecast_next_week(spark, small_dir)
+    assert 0 < rows.count() == rows.select("session_id").distinct().count()
+    sessions = read_tables(spark, small_dir).sessions
+    sessions.where("updated_at < timestamp_ntz'2026-12-14'").write.parquet(f"{tmp_path}/class_sessions.parquet")
+    for name in ("class_catalog", "cleaning_rules", "holiday_calendar"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    earlier = estimates.forecast_next_week(spark, str(tmp_path))
+    assert canonical(rows.collect(), rows.columns) == canonical(earlier.collect(), rows.columns)

@@ -98,3 +98,11 @@ def test_spread_median_is_exact(spark):
         for g in groups:
             want = np.median([v for h, v, w in rows if h == g for _ in range(w if weight else 1)])
             assert abs(got[g] - want) < 1e-12, (g, weight)
+
+
+def test_ranges_stay_even_beside_an_extreme_value(spark):
+    from classpulse.functions.quantiles import spread_median, value_ranges
+    df = spark.range(1, 1001).selectExpr("1 AS g", "CASE id WHEN 1000 THEN 1e300 ELSE id END AS _v", "1L AS _k")
+    held = [r["count"] for r in value_ranges(df, ["g"], 10).groupBy("_range").count().collect()]
+    assert len(held) == 10 and max(held) <= 110
+    assert spread_median(df, ["g"], "_v", "m").first()["m"] == 500.5
