@@ -59,6 +59,8 @@ class ScoringSettings:
     tolerance: float = 1e-8
     max_passes: int = 60
     round_digits: int = 9
+    # Whether resamples must hold every room, month and time group.
+    complete_resamples: bool = False
 
 
 # The example run the stored reports are built for: the run date and window length.

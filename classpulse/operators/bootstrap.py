@@ -34,38 +34,42 @@ def _deal(level: int, seed: int, replicates: int):
     return split
 
 
-def deal_draws(held: DataFrame, total: int, buckets: int, replicates: int, seed: int,
+def deal_draws(held: DataFrame, totals: list[int], buckets: int, seed: int,
                fan_out: int = FAN_OUT) -> DataFrame:
     """``node`` (a bucket) and ``dealt``: its number of draws in every replicate.
 
-    The draws go down a tree whose leaves are the buckets (``node``, ``held`` sessions). Each
-    node is split by itself, seeded by its place, so there may be any number of buckets.
+    ``totals`` holds the draws of each replicate. They go down a tree whose leaves are the
+    buckets (``node``, ``held`` sessions). Each node is split by itself, seeded by its place,
+    so there may be any number of buckets.
     """
     spark = held.sparkSession
     depth = 1
     while fan_out ** depth < buckets:
         depth += 1
-    dealt = spark.createDataFrame([(0, [total] * replicates)], "above long, dealt array<long>")
+    dealt = spark.createDataFrame([(0, totals)], "above long, dealt array<long>")
     for level in range(depth):
         reach = fan_out ** (depth - 1 - level)
         nodes = (held.groupBy(F.expr(f"node div {reach}").alias("node")).agg(F.sum("held").alias("held"))
                  .withColumn("above", F.expr(f"node div {fan_out}")))
         dealt = (nodes.join(dealt, "above").groupBy("above")
-                 .applyInArrow(_deal(level, seed, replicates), "node long, dealt array<long>")
+                 .applyInArrow(_deal(level, seed, len(totals)), "node long, dealt array<long>")
                  .withColumnRenamed("node", "above"))
     return dealt.withColumnRenamed("above", "node")
 
 
 def draw_sessions(sessions: DataFrame, replicates: int = 100, seed: int = 7919,
                   key: str = "session_id", rows_per_bucket: int = 20_000,
-                  fan_out: int = FAN_OUT) -> DataFrame:
-    """``key`` and ``draws``: how often each session is drawn, an array over the replicates."""
+                  fan_out: int = FAN_OUT, totals: list[int] | None = None) -> DataFrame:
+    """``key`` and ``draws``: how often each session is drawn, an array over the replicates.
+
+    A replicate makes as many draws as there are sessions, or as its entry in ``totals`` says.
+    """
     placed = sessions.select(key)
     total = placed.count()
     buckets = max(1, -(-total // rows_per_bucket))
     placed = placed.withColumn("node", F.pmod(F.xxhash64(key), F.lit(buckets)))
     held = placed.groupBy("node").agg(F.count("*").alias("held")).checkpoint()
-    dealt = deal_draws(held, total, buckets, replicates, seed, fan_out)
+    dealt = deal_draws(held, totals or [total] * replicates, buckets, seed, fan_out)
 
     def draw(bucket: pa.Table, share: pa.Table) -> pa.Table:
         number, draws = share["node"][0].as_py(), share["dealt"][0].as_py()

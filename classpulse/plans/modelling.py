@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.config import DEFAULT_SETTINGS
 from classpulse.functions.calendar import week_month
 from classpulse.functions.quantiles import spread_median
 from classpulse.operators import bias, bootstrap, effects, report
 from classpulse.operators.model import CELL, REPLICATE, fit_poisson
 from classpulse.plans.scoring import ADJUSTED, MONTH, ScoringRun
 
+COMPLETE = replace(DEFAULT_SETTINGS, complete_resamples=True)
+
 
 def _run(spark: SparkSession, data_dir: str) -> ScoringRun:
     return ScoringRun(spark, data_dir)
@@ -42,6 +47,11 @@ def bootstrap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).weights
 
 
+def complete_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resamples in which every month, room and time group occurs, so that each can be fitted."""
+    return ScoringRun(spark, data_dir, settings=COMPLETE).weights
+
+
 def bootstrap_poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected count of every stratum in every replicate's fit."""
     run = _run(spark, data_dir)

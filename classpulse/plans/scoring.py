@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from classpulse.config import DEFAULT_SETTINGS, DEFAULT_WINDOW, RunWindow, ScoringSettings
 from classpulse.operators import bias, bootstrap, cleaning, outliers, report, versions
 from classpulse.operators.model import CELL, REPLICATE, FittedModel, fit_poisson, model_strata
+from classpulse.operators.resamples import draw_complete
 from classpulse.session import fresh_path, shared_root
 from classpulse.sources.readers import SessionTables, read_tables
 
@@ -26,6 +27,7 @@ MODEL_COLUMNS = ["session_id", "branch_id", "week", "slot", "class_name", "class
                  "weekday_group"]
 MONTH = ["month"]
 ADJUSTED = ["month", "adjustment_group"]
+TIME_FACTORS = ["month", "hour_group", "weekday_group"]
 
 
 class ScoringRun:
@@ -100,7 +102,11 @@ class ScoringRun:
     def draws(self) -> DataFrame:
         """How often each modelled session is drawn in every replicate."""
         s = self.settings
-        return bootstrap.draw_sessions(self.modelled, s.replicates, s.seed).checkpoint(eager=True)
+        if s.complete_resamples:
+            drawn = draw_complete(self.modelled, TIME_FACTORS, "room_key", s.replicates, s.seed)
+        else:
+            drawn = bootstrap.draw_sessions(self.modelled, s.replicates, s.seed)
+        return drawn.checkpoint(eager=True)
 
     @cached_property
     def weights(self) -> DataFrame:
