@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from classpulse.config import RunWindow
 from classpulse.functions.buckets import hour_group, room_key, schedule_slot, weekday_group
 from classpulse.functions.calendar import is_workday, month_key, wall_clock, week_key
+from classpulse.operators.keywords import valid_rules, with_matches
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,8 @@ RULE_TARGETS = [
     ("classtype", "class_type"),
     ("description", "description"),
 ]
+# Up to this many rules are tried on every row where it is read; more are found by an index.
+RULES_IN_ROW = 64
 
 CLEAN_COLUMNS = ["session_id", "start_time", "branch_id", "classroom", "class_name",
                  "class_type", "instructor", "head_count", "month", "week",
@@ -109,8 +112,8 @@ def active_cleaning_rules(rules: DataFrame, warn: bool = True) -> DataFrame:
 
 
 def _rule_list(active_rules: DataFrame) -> list[tuple[int, str, str]]:
-    return [(r["rule_id"], r["key"], r["target_column"])
-            for r in active_rules.select("rule_id", "key", "target_column").collect()]
+    rows = active_rules.select("rule_id", "key", "target_column").collect()
+    return valid_rules(active_rules.sparkSession, [tuple(r) for r in rows])
 
 
 def _rule_matches(rule_list: list[tuple[int, str, str]]) -> Column:
@@ -128,15 +131,20 @@ def _rule_matches(rule_list: list[tuple[int, str, str]]) -> Column:
 
 
 def keyword_matches(sessions: DataFrame, active_rules: DataFrame) -> DataFrame:
-    """One row per (session, matching rule)."""
-    matched = sessions.select("session_id", _rule_matches(_rule_list(active_rules))
-                              .alias("_rules"))
+    """One row per (session, matching rule); keys that are no regular expression match nothing."""
+    rules = _rule_list(active_rules)
+    if len(rules) > RULES_IN_ROW:
+        return with_matches(sessions, rules, "inner").select("session_id", "rule_id")
+    matched = sessions.select("session_id", _rule_matches(rules).alias("_rules"))
     return matched.select("session_id", F.explode("_rules").alias("rule_id"))
 
 
 def drop_keyword_matches(sessions: DataFrame, active_rules: DataFrame) -> DataFrame:
     """Sessions that no active rule matches."""
-    return sessions.where(F.size(_rule_matches(_rule_list(active_rules))) == 0)
+    rules = _rule_list(active_rules)
+    if len(rules) > RULES_IN_ROW:
+        return with_matches(sessions, rules, "left_anti")
+    return sessions.where(F.size(_rule_matches(rules)) == 0)
 
 
 def with_schedule_columns(sessions: DataFrame) -> DataFrame:
