@@ -41,15 +41,16 @@ def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Field checks of every distinct saved version.
 
-    Failing versions (with their problems) go to ``<root>/quarantine`` and passing
-    ones to ``<root>/checked``, both Parquet; returns the check of every version.
+    One pass writes two Parquet tables: failing versions with their problems go to the
+    quarantine, ``<root>/valid=false``, and passing ones to ``<root>/valid=true``. Returns the
+    check of every version, read from there.
     """
     root = root or fresh_path(spark, "validated-sessions")
-    checked = validation.checked_versions(tables(spark, data_dir).sessions).checkpoint(eager=True)
-    failing = F.size("problems") > 0
-    checked.where(failing).write.mode("overwrite").parquet(f"{root}/quarantine")
-    checked.where(~failing).drop("problems").write.mode("overwrite").parquet(f"{root}/checked")
-    return checked.select("session_id", "version", (~failing).alias("valid"), "problems")
+    checked = validation.checked_versions(tables(spark, data_dir).sessions)
+    checked = checked.withColumn("valid", F.size("problems") == 0)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(root)
+    stored = spark.read.schema(checked.schema).parquet(root)
+    return stored.select("session_id", "version", "valid", "problems")
 
 
 def changed_weeks_since(spark: SparkSession, data_dir: str,

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from classpulse.plans import sessions
 from classpulse.sources.report_store import (EmptyReportError, read_report, replace_report,
                                              replace_weeks)
 from classpulse.sources.schemas import REPORT_SCHEMA
@@ -90,3 +91,30 @@ def test_state_survives_stopped_upserts_and_merges(spark, scratch):
     assert sorted((r[0], r[1]) for r in again.read().collect()) == [(1, 2), (2, 5)]
     found = again.lookup(session_rows(spark, [{"session_id": 2}]).select("session_id"))
     assert [(r[0], r[1]) for r in found.collect()] == [(2, 5)]
+
+
+def test_state_table_gets_more_buckets_as_it_grows(spark, scratch):
+    path = f"{scratch}/state"
+    few = LatestStateTable(spark, path, SESSION_SCHEMA, buckets=2)
+    few.upsert(session_rows(spark, [{"session_id": k, "version": 1} for k in range(40)]))
+    many = LatestStateTable(spark, path, SESSION_SCHEMA, buckets=2, rows_per_bucket=5)
+    many.upsert(session_rows(spark, [{"session_id": k, "version": 2} for k in range(20, 60)]))
+    assert many._numbers_of_buckets(many._stored()) == [2, 8]
+    keys = session_rows(spark, [{"session_id": k} for k in (3, 30, 50, 70)]).select("session_id")
+    want = [(3, 1), (30, 2), (50, 2)]
+    for table in (few, many):
+        assert sorted((r[0], r[1]) for r in table.lookup(keys).collect()) == want
+    many.merge()
+    assert many._numbers_of_buckets(many._stored()) == [16]
+    assert sorted((r[0], r[1]) for r in few.read().collect()) == [
+        (k, 1 if k < 20 else 2) for k in range(60)]
+    assert sorted((r[0], r[1]) for r in few.lookup(keys).collect()) == want
+
+
+def test_validation_writes_passing_and_failing_versions_once(spark, small_dir, scratch):
+    checks = sessions.validate_sessions(spark, small_dir, scratch)
+    failing = spark.read.parquet(f"{scratch}/valid=false")
+    passing = spark.read.parquet(f"{scratch}/valid=true")
+    assert failing.where("size(problems) = 0").count() == passing.where("size(problems) > 0").count() == 0
+    assert failing.count() == checks.where("not valid").count() > 0
+    assert failing.count() + passing.count() == checks.count()
