@@ -9,6 +9,7 @@ a task at once, and for groups too large for that in a few passes that only add
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -86,19 +87,20 @@ def _starts(ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]).any(axis=1)])
 
 
-def _statistics(keys: Sequence[str], ids: np.ndarray, times: np.ndarray,
+def _statistics(keys: Sequence[str], median: bool, ids: np.ndarray, times: np.ndarray,
                 residuals: np.ndarray) -> pa.RecordBatch:
     starts = _starts(ids)
     means = (np.add.reduceat(residuals * times[:, None], starts)
              / np.add.reduceat(times, starts)[:, None])
     spread = np.maximum.reduceat(residuals, starts) - np.minimum.reduceat(residuals, starts)
     low, high = np.quantile(means, [0.05, 0.95], axis=1)
-    columns = [grouped_medians(residuals, times, starts), low, high, spread.mean(axis=1)]
+    middle = grouped_medians(residuals, times, starts) if median else np.full(len(starts), np.nan)
+    columns = [middle, low, high, spread.mean(axis=1)]
     return pa.record_batch([pa.array(c) for c in [*ids[starts].T, *columns]],
                            names=[*keys, *STATISTICS])
 
 
-def _whole_groups(keys: Sequence[str]):
+def _whole_groups(keys: Sequence[str], median: bool):
     """Turns batches sorted by group into statistics; a group may run over several batches."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple] = []
@@ -113,9 +115,9 @@ def _whole_groups(keys: Sequence[str]):
             done = [*kept, tuple(a[:last] for a in part)]
             kept = [tuple(a[last:] for a in part)]
             if sum(len(p[0]) for p in done):
-                yield _statistics(keys, *[np.concatenate(a) for a in zip(*done)])
+                yield _statistics(keys, median, *[np.concatenate(a) for a in zip(*done)])
         if kept:
-            yield _statistics(keys, *[np.concatenate(a) for a in zip(*kept)])
+            yield _statistics(keys, median, *[np.concatenate(a) for a in zip(*kept)])
     return summarise
 
 
@@ -207,7 +209,7 @@ def _large_medians(rows: DataFrame, keys: list[str],
             for key, (_, _, held) in limits.items()}
 
 
-def _large_groups(rows: DataFrame, keys: list[str], schema: str) -> DataFrame:
+def _large_groups(rows: DataFrame, keys: list[str], schema: str, median: bool) -> DataFrame:
     partial = ", ".join([*(f"{k} long" for k in keys), "_rep int, total double, least double",
                          "most double, held long"])
     by_rep = (rows.mapInArrow(_by_replicate(keys), partial).groupBy(*keys, "_rep")
@@ -219,21 +221,24 @@ def _large_groups(rows: DataFrame, keys: list[str], schema: str) -> DataFrame:
         F.percentile(F.col("total") / F.col("held"), F.lit(0.95)).alias("mar_p95"),
         F.avg(F.col("most") - F.col("least")).alias("mar_range")).collect()
     key = {r: tuple(r[k] for k in keys) for r in found}
-    medians = _large_medians(rows, keys, {key[r]: (r["least"], r["most"], r["held"]) for r in found})
+    medians = dict.fromkeys(key.values(), math.nan)
+    if median:
+        medians = _large_medians(rows, keys, {key[r]: (r["least"], r["most"], r["held"]) for r in found})
     return rows.sparkSession.createDataFrame(
         [(*key[r], medians[key[r]], r["mar_p05"], r["mar_p95"], r["mar_range"]) for r in found],
         schema)
 
 
 def pooled_statistics(rows: DataFrame, keys: Sequence[str],
-                      rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
+                      rows_in_task: int = ROWS_IN_TASK, median: bool = True) -> DataFrame:
     """``mar``, ``mar_p05``, ``mar_p95`` and ``mar_range`` of each group of ``rows``.
 
     ``rows`` have the group's ``keys`` (bigint), ``head_count``, ``_k`` (sessions, bigint) and
     ``_fits`` (expected counts in replicate order, equally long in all rows). ``mar`` is the
     median over sessions and replicates; the interval is that of the replicates' means;
     ``mar_range`` is the mean spread within a replicate. Groups of over ``rows_in_task`` rows
-    are summed up where they lie; there is at most one per that many rows.
+    are summed up where they lie; there is at most one per that many rows. Without ``median``,
+    the costliest of the four, ``mar`` is left out.
     """
     keys = list(keys)
     schema = ", ".join([*(f"{k} long" for k in keys), *(f"{s} double" for s in STATISTICS)])
@@ -244,8 +249,8 @@ def pooled_statistics(rows: DataFrame, keys: Sequence[str],
         listed = rows.sparkSession.createDataFrame(names, ", ".join(f"{k} long" for k in keys))
         small = rows.join(listed, keys, "left_anti")
     stats = (small.repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_whole_groups(keys), schema))
+             .mapInArrow(_whole_groups(keys, median), schema))
     if names:
         crowded = rows.join(listed, keys, "left_semi").checkpoint()
-        stats = stats.unionByName(_large_groups(crowded, keys, schema))
-    return stats
+        stats = stats.unionByName(_large_groups(crowded, keys, schema, median))
+    return stats if median else stats.drop("mar")

@@ -161,6 +161,20 @@ def label_report(df: DataFrame, with_interval: bool, with_branch_name: bool = Tr
     return out.select(*cols)
 
 
+def replicate_spread(modelled: DataFrame, expected: DataFrame, strata_cols: Sequence[str],
+                     grains: dict[str, list[str]] = REPORT_GRAINS) -> DataFrame:
+    """How residuals vary over the replicates: the weekly report's ``mar_p05``, ``mar_p95`` and
+    ``mar_range`` for each of its groups, without working out any median."""
+    counts = residual_counts(modelled, strata_cols).checkpoint()
+    fitted = (grain_members(counts, grains, [*strata_cols, "head_count", "_k"])
+              .join(replicate_arrays(expected, strata_cols), list(strata_cols)))
+    spread = pooled_statistics(fitted.select(*GROUP, "head_count", "_k", "_fits"), GROUP, median=False)
+    groups = with_group_ids(by_grains(counts, grains, [F.sum("_k").alias("num_sessions")]), grains)
+    return groups.join(spread, GROUP).select(
+        "type", F.col("branch_id").cast("bigint").alias("branch_id"), week_month("week").alias("month"),
+        "week", "slot", "class_name", "class_type", "instructor", "mar_p05", "mar_p95", "mar_range")
+
+
 def weekly_report(modelled: DataFrame, expected: DataFrame, strata_cols: Sequence[str],
                   bootstrap: bool, grains: dict[str, list[str]] = REPORT_GRAINS) -> DataFrame:
     """The report rows of every grain from modelled sessions and expected counts."""

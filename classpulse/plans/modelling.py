@@ -144,18 +144,19 @@ def weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).weekly_scores
 
 
+def _replicate_spread(run: ScoringRun) -> DataFrame:
+    expected = run.replicate_expected(run.bootstrap_fit, run.full_fit, run.strata, MONTH)
+    return report.replicate_spread(run.modelled, expected, [*MONTH, *CELL])
+
+
 def residual_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """90% bootstrap interval of each report group's mean residual."""
-    return _run(spark, data_dir).weekly_scores.select(
-        "type", "branch_id", "month", "week", "slot", "class_name", "class_type",
-        "instructor", "mar_p05", "mar_p95")
+    return _replicate_spread(_run(spark, data_dir)).drop("mar_range")
 
 
 def residual_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean across replicates of each report group's residual spread."""
-    return _run(spark, data_dir).weekly_scores.select(
-        "type", "branch_id", "month", "week", "slot", "class_name", "class_type",
-        "instructor", "mar_range")
+    return _replicate_spread(_run(spark, data_dir)).drop("mar_p05", "mar_p95")
 
 
 def median_residual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ def test_statistics_match_every_single_residual(spark, rows_in_task):
     for group, values in wanted.items():
         assert [got[group][c] for c in pooled.STATISTICS] == pytest.approx(values, rel=1e-9)
         assert got[group]["mar"] == values[0]
+    spread = pooled.pooled_statistics(df, ["a", "b"], rows_in_task, median=False).collect()
+    assert "mar" not in spread[0]
+    assert all(r["mar_range"] == pytest.approx(wanted[r["a"]][3]) for r in spread)
 
 
 def test_groups_may_run_over_several_batches(spark):

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from classpulse.operators import bias
+from classpulse.plans import modelling
 from classpulse.plans.scoring import ScoringRun
 from classpulse.sources.report_store import EmptyReportError, read_report, replace_report
 from classpulse.sources.schemas import REPORT_SCHEMA
+from tests.helpers import canonical
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,13 @@ def test_both_gate_branches(spark, small_dir):
     closed = ScoringRun(spark, small_dir, settings=replace(DEFAULT_SETTINGS, gate_share=Fraction(2)))
     assert not closed.gate(closed.weekly_scores).first()["refit"]
     assert closed.performance_report.exceptAll(closed.weekly_scores).count() == 0
+
+
+def test_interval_and_range_equal_those_of_the_report(spark, small_dir):
+    keys = ["type", "branch_id", "month", "week", "slot", "class_name", "class_type", "instructor"]
+    scores = modelling.weekly_scores(spark, small_dir).toPandas()
+    for job, values in ((modelling.residual_interval, ["mar_p05", "mar_p95"]),
+                        (modelling.residual_range, ["mar_range"])):
+        rows = job(spark, small_dir)
+        assert rows.columns == keys + values
+        assert canonical(rows.toPandas(), keys + values) == canonical(scores, keys + values)
