@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,8 +98,7 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 16_384,
-                max_rounds: int = 4) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 16_384) -> DataFrame:
     """Give every row of ``pieces`` a sequence and a place in it, by its ``length``.
 
     Rows are dealt into groups of about ``group_rows`` and packed by best-fit decreasing.
@@ -112,7 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 16_384,
     rows = pieces.withColumn("place", F.monotonically_increasing_id()).checkpoint()
     waiting = rows.select("place", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
     finished, earlier, left = [], None, waiting.count()
-    for turn in range(max_rounds):
+    for turn in itertools.count():
         groups = max(1, -(-left // group_rows))
         packed = _pack_groups(waiting, capacity, groups, turn).checkpoint()
         sequences = packed.select("sequence_id").distinct().count()
@@ -126,8 +126,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 16_384,
         earlier = waiting, waiting.select("sequence_id").distinct().count()
         if not left:
             break
-    else:
-        finished.append(earlier[0])
     placed = finished[0]
     for more in finished[1:]:
         placed = placed.union(more)
@@ -141,7 +139,7 @@ def _pack_groups(waiting: DataFrame, capacity: int, groups: int, turn: int) -> D
         held = np.bincount(bins, weights=lengths)
         return pd.DataFrame({
             "place": group["place"], "length": lengths,
-            "sequence_id": (turn << 56) + (key[0] << 24) + bins, "offset": offsets,
+            "sequence_id": (turn << 48) + (key[0] << 24) + bins, "offset": offsets,
             "certified": len(held) <= least_bins(lengths, capacity),
             "full": held[bins] == capacity})
 

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from classpulse.llm.stores import open_store, store_address
 from classpulse.llm.tokens import text_encoder
 
 HEAD = "<BBq"
@@ -69,7 +69,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, encoder = TaskContext.get(), text_encoder(tokenizer)
         end = np.array([] if end_id is None else [end_id], encoder.dtype)
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path)
         name = f"part-{context.partitionId():06d}.records"
         draft = f"{folder}/.{name}-{context.taskAttemptId()}"
         at = tokens = 0
@@ -97,6 +97,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
             out.close()
             store.move(draft, f"{folder}/{name}")
 
+    store_address(path)
     # The text's hash orders repeated ids and lets many rows under one id be split.
     order = ["doc_id", F.xxhash64("text")]
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -121,8 +122,10 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
     Returns ``doc_id`` and ``start``, with ``ids``: the token ids as little-endian unsigned
     32-bit integers. Lengths and checksums are verified.
     """
+    store_address(path)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path)
         name, source = None, None
         rows, held = [], 0
         for batch in batches:

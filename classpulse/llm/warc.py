@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.llm.stores import open_store, store_address
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_SCHEMA = ("page_id long, url string, record_type string, refers_to long, "
@@ -80,7 +81,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path)
         name = f"part-{context.partitionId():06d}.warc.gz"
         draft = f"{folder}/.{name}-{context.taskAttemptId()}"
         out, records = None, 0
@@ -96,6 +97,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
             store.move(draft, f"{folder}/{name}")
         yield pa.RecordBatch.from_arrays([pa.array([records], pa.int64())], ["records"])
 
+    store_address(path)
     html = F.coalesce("html", F.lit(""))
     known = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                          html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
@@ -203,7 +205,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, length, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+                store, name = open_store(file)
                 rows, held = [], 0
                 with store.open_input_file(name) as source:
                     for record in records_in(source, start, min(start + split_bytes, length)):
@@ -214,6 +216,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
                             rows, held = [], 0
                 yield _rows_batch(rows)
 
+    store_address(path)
     ranges = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
               .select("path", "length", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)),

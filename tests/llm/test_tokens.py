@@ -83,3 +83,13 @@ def test_bound_never_exceeds_a_packing():
         assert np.bincount(bins, weights=lengths).max() <= 32
         assert -(-lengths.sum() // 32) <= packing.least_bins(lengths, 32) <= bins.max() + 1
     assert packing.least_bins(np.array([17] * 5), 32) == 5
+
+
+def test_packing_over_several_rounds_keeps_every_piece(spark):
+    draw = np.random.default_rng(8)
+    lengths = [int(n) for n in draw.choice([23, 29, 31, 37, 41], 1500)]
+    pieces = spark.createDataFrame([(n,) for n in lengths], "length long")
+    packed = packing.pack_pieces(pieces, 100, group_rows=12).toPandas()
+    assert sorted(packed.length) == sorted(lengths)
+    assert packed.groupby("sequence_id").length.sum().max() <= 100
+    assert (packed.sequence_id // 2 ** 48).max() > 1
