@@ -7,7 +7,9 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import dataclasses
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,16 @@ from classpulse.operators import cleaning, versions
 from classpulse.functions.calendar import wall_clock, week_key
 from classpulse.plans.scoring import ScoringRun
 from classpulse.session import fresh_path
+from classpulse.sources.parts import PartedTable
 from classpulse.sources.readers import read_tables
-from classpulse.sources.report_store import read_report, replace_report, replace_weeks
+from classpulse.sources.report_store import (clear_replaced, read_report, replace_report,
+                                             replace_weeks)
 from classpulse.sources.schemas import FULL_FIT_REPORT_SCHEMA, REPORT_SCHEMA
 
 # Cut-off of the example refresh: versions saved on or after it are new since the last run.
 DEFAULT_LAST_RUN = datetime(2026, 12, 1)
+# Weekly refreshes of the example report up to its run date.
+DEFAULT_REFRESHES = tuple(datetime(2027, 1, 11) - timedelta(days=7 * k) for k in (3, 2, 1, 0))
 
 
 def performance_report_full(spark: SparkSession, data_dir: str,
@@ -73,7 +79,7 @@ def changed_report_weeks(sessions: DataFrame, window: RunWindow, since: datetime
                   touched.select(week_key("start_time").alias("week")).distinct().collect())
 
 
-def refresh_changed_weeks(run: ScoringRun, store: str, since: datetime) -> list[str]:
+def refresh_changed_weeks(run: ScoringRun, store: str | PartedTable, since: datetime) -> list[str]:
     """Rescore and replace only the stored weeks touched since ``since``."""
     weeks = changed_report_weeks(run.tables.sessions, run.window, since)
     if weeks:
@@ -81,6 +87,15 @@ def refresh_changed_weeks(run: ScoringRun, store: str, since: datetime) -> list[
     return weeks
 
 
+def run_as_of(spark: SparkSession, data_dir: str, window: RunWindow, settings: ScoringSettings,
+              moment: datetime) -> ScoringRun:
+    """A run over the export as it stood at ``moment``: only versions saved before it."""
+    inputs = read_tables(spark, data_dir)
+    before = inputs.sessions.where(F.col("updated_at") < wall_clock(moment))
+    return ScoringRun(spark, data_dir, window, settings,
+                      tables=dataclasses.replace(inputs, sessions=before))
+
+
 def incremental_week_refresh(spark: SparkSession, data_dir: str,
                              window: RunWindow = DEFAULT_WINDOW,
                              settings: ScoringSettings = DEFAULT_SETTINGS,
@@ -94,10 +109,33 @@ def incremental_week_refresh(spark: SparkSession, data_dir: str,
     """
     if store is None:
         store = fresh_path(spark, "full-fit-report")
-        inputs = read_tables(spark, data_dir)
-        before = inputs.sessions.where(F.col("updated_at") < wall_clock(since))
-        earlier = ScoringRun(spark, data_dir, window, settings,
-                             tables=dataclasses.replace(inputs, sessions=before))
-        replace_report(earlier.full_fit_report, store)
+        replace_report(run_as_of(spark, data_dir, window, settings, since).full_fit_report, store)
     refresh_changed_weeks(ScoringRun(spark, data_dir, window, settings), store, since)
     return read_report(spark, store, FULL_FIT_REPORT_SCHEMA)
+
+
+def clean_report_store(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW,
+                       settings: ScoringSettings = DEFAULT_SETTINGS,
+                       cut_offs: Sequence[datetime] = DEFAULT_REFRESHES,
+                       store: str | None = None,
+                       readers_take: timedelta = timedelta(hours=12)) -> DataFrame:
+    """Keep a stored full-fit report up to date, then delete what no reader can still need.
+
+    The report is published as the export stood at the first of ``cut_offs``. At each later
+    one, the weeks changed since the one before are replaced. Parts that were replaced at
+    least ``readers_take`` ago go; without a ``store`` the run writes a folder that nobody else
+    reads, and they go at once. Parts that other runs wrote always stay.
+
+    Returns one row per part: ``part``, ``weeks`` (how many it holds) and ``state``, which is
+    ``current``, ``replaced`` or ``deleted``.
+    """
+    if store is None:
+        store, readers_take = fresh_path(spark, "full-fit-report"), timedelta(0)
+    parts = PartedTable(spark, store)
+    replace_report(run_as_of(spark, data_dir, window, settings, cut_offs[0]).full_fit_report, parts)
+    for last, now in pairwise(cut_offs):
+        refresh_changed_weeks(run_as_of(spark, data_dir, window, settings, now), parts, last)
+    weeks = {name: len(parts.partitions(name)) for name in parts.complete()}
+    states = clear_replaced(parts, readers_take)
+    return spark.createDataFrame([(name, weeks[name], state) for name, state in states.items()],
+                                 "part string, weeks int, state string")

@@ -7,6 +7,9 @@ applies. Nothing is overwritten in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 WHOLE, CHANGES = "whole", "changes"
@@ -34,7 +37,7 @@ class PartedTable:
 
     def current(self) -> list[str]:
         """The last complete whole part and the complete changes after it."""
-        names = [n for n, complete in self._folders().items() if complete]
+        names = self.complete()
         whole = [k for k, n in enumerate(names) if n.endswith(WHOLE)]
         return names[whole[-1]:] if whole else names
 
@@ -53,10 +56,30 @@ class PartedTable:
         return (self.spark.read.schema(f"{schema}, part string").option("basePath", self.path)
                 .parquet(*[f"{self.path}/{n}" for n in names]))
 
-    def drop_replaced(self) -> None:
-        """Delete the parts that this object wrote and that a later whole part replaced."""
-        current = self.current()
-        for name in [n for n in self.written if current and n < current[0]]:
+    def complete(self) -> list[str]:
+        """All complete parts in order, replaced ones included."""
+        return [n for n, complete in self._folders().items() if complete]
+
+    def partitions(self, name: str) -> set[str]:
+        """The partition folders of a part."""
+        files, folder = self._files(f"{self.path}/{name}")
+        return {s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory()}
+
+    def completed_at(self, name: str) -> datetime:
+        """When the part began to count, by the storage's clock."""
+        files, marker = self._files(f"{self.path}/{name}/_SUCCESS")
+        return datetime.fromtimestamp(files.getFileStatus(marker).getModificationTime() / 1000, UTC)
+
+    def drop(self, names: Sequence[str]) -> list[str]:
+        """Delete those of ``names`` that this object wrote itself, and return them."""
+        own = [n for n in names if n in self.written]
+        for name in own:
             files, folder = self._files(f"{self.path}/{name}")
             files.delete(folder, True)
             self.written.remove(name)
+        return own
+
+    def drop_replaced(self) -> None:
+        """Delete the parts that this object wrote and that a later whole part replaced."""
+        current = self.current()
+        self.drop([n for n in self.written if current and n < current[0]])

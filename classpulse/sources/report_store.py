@@ -8,6 +8,7 @@ empty run never harms the stored report; a rerun leaves the same rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,18 @@ def _materialise(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
-def replace_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the whole stored report at ``path`` with ``report``."""
+def _parts(spark: SparkSession, store: str | PartedTable) -> PartedTable:
+    return store if isinstance(store, PartedTable) else PartedTable(spark, store)
+
+
+def replace_report(report: DataFrame, store: str | PartedTable) -> DataFrame:
+    """Replace the whole stored report at ``store`` with ``report``."""
     rows = _materialise(report, "report")
-    PartedTable(report.sparkSession, path).write(rows, WHOLE, "week")
+    _parts(report.sparkSession, store).write(rows, WHOLE, "week")
     return rows
 
 
-def replace_weeks(report: DataFrame, path: str, weeks: Sequence[str],
+def replace_weeks(report: DataFrame, store: str | PartedTable, weeks: Sequence[str],
                   allow_empty: bool = False) -> DataFrame:
     """Replace the stored rows of ``weeks`` with the report's rows of those weeks.
 
@@ -49,7 +54,7 @@ def replace_weeks(report: DataFrame, path: str, weeks: Sequence[str],
     emptied = report.sparkSession.createDataFrame(
         [(w,) for w in weeks if w not in filled], "week string")
     stored = rows.unionByName(emptied, allowMissingColumns=True)
-    PartedTable(report.sparkSession, path).write(stored, CHANGES, "week")
+    _parts(report.sparkSession, store).write(stored, CHANGES, "week")
     return rows
 
 
@@ -62,3 +67,42 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     newest = stored.groupBy("week").agg(F.max("part").alias("part"))
     return (stored.join(newest, ["week", "part"], "left_semi")
             .where("type IS NOT NULL").select(*schema.fieldNames()))
+
+
+def replaced_parts(parts: PartedTable) -> dict[str, str]:
+    """Parts of a stored report that no longer count, each with the part that replaced it.
+
+    These are all parts before the newest whole report, and refreshed weeks that have all
+    been refreshed again. The newest whole report stays even if every week of it was
+    refreshed: without it, older parts would count again.
+    """
+    current = parts.current()
+    # What a whole report replaced, the first one after it did.
+    found, whole = {}, None
+    for name in reversed(parts.complete()):
+        if whole:
+            found[name] = whole
+        whole = name if name.endswith(WHOLE) else whole
+    next_written: dict[str, str] = {}
+    for name in reversed(current):
+        weeks = parts.partitions(name)
+        if name.endswith(CHANGES) and weeks and weeks <= next_written.keys():
+            found[name] = max(next_written[w] for w in weeks)
+        next_written |= dict.fromkeys(weeks, name)
+    return found
+
+
+def clear_replaced(parts: PartedTable, readers_take: timedelta) -> dict[str, str]:
+    """Delete replaced parts that no running reader can still need.
+
+    A reader picks its parts when it starts, so a part may be needed until ``readers_take``
+    after it was replaced. Only parts written through ``parts`` are deleted; those of other
+    runs are theirs to clear. Returns every complete part from before the call with what
+    became of it: ``current``, ``deleted`` or ``replaced`` (still stored).
+    """
+    names, replaced = parts.complete(), replaced_parts(parts)
+    now = datetime.now(UTC)
+    deleted = parts.drop([n for n, by in replaced.items()
+                          if now - parts.completed_at(by) >= readers_take])
+    return {n: "deleted" if n in deleted else "replaced" if n in replaced else "current"
+            for n in names}

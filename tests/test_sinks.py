@@ -1,9 +1,12 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from classpulse.plans import sessions
-from classpulse.sources.report_store import (EmptyReportError, read_report, replace_report,
-                                             replace_weeks)
+from classpulse.plans import publishing, sessions
+from classpulse.sources.parts import PartedTable
+from classpulse.sources.report_store import (EmptyReportError, clear_replaced, read_report,
+                                             replace_report, replace_weeks)
 from classpulse.sources.schemas import REPORT_SCHEMA
 from classpulse.sources.tables import LatestStateTable
 from classpulse.sources.schemas import SESSION_SCHEMA
@@ -118,3 +121,31 @@ def test_validation_writes_passing_and_failing_versions_once(spark, small_dir, s
     assert failing.where("size(problems) = 0").count() == passing.where("size(problems) > 0").count() == 0
     assert failing.count() == checks.where("not valid").count() > 0
     assert failing.count() + passing.count() == checks.count()
+
+
+def test_clearing_a_report_spares_readers_and_other_runs(spark, scratch):
+    path = f"{scratch}/report"
+    rows = report_rows(spark, [("202652", 1.0), ("202701", 2.0)])
+    replace_report(rows, path)
+    parts = PartedTable(spark, path)
+    replace_weeks(rows, parts, ["202701"])
+    replace_report(rows.withColumn("mar", F.lit(3.0)), parts)
+    for value, week in ((4.0, "202652"), (5.0, "202701"), (6.0, "202652")):
+        replace_weeks(rows.withColumn("mar", F.lit(value)), parts, [week])
+    reader = read_report(spark, path, REPORT_SCHEMA)
+    early = clear_replaced(parts, timedelta(hours=1))
+    assert list(early.values()) == ["replaced", "replaced", "current", "replaced", "current", "current"]
+    assert sorted(r["mar"] for r in reader.collect()) == [5.0, 6.0]
+    late = clear_replaced(parts, timedelta(0))
+    assert list(late.values()) == ["replaced", "deleted", "current", "deleted", "current", "current"]
+    assert parts.complete() == [n for n, state in late.items() if state != "deleted"]
+    assert stored(spark, path) == [("202652", 6.0), ("202701", 5.0)]
+    assert clear_replaced(PartedTable(spark, f"{scratch}/none"), timedelta(0)) == {}
+
+
+def test_weekly_refreshes_leave_only_current_parts(spark, small_dir, scratch):
+    path = f"{scratch}/report"
+    found = publishing.clean_report_store(spark, small_dir, store=path, readers_take=timedelta(0)).collect()
+    assert len(found) > 1 and {r["state"] for r in found} <= {"current", "deleted"}
+    assert PartedTable(spark, path).complete() == [r["part"] for r in found if r["state"] == "current"]
+    assert read_report(spark, path, publishing.FULL_FIT_REPORT_SCHEMA).count() > 0
