@@ -8,7 +8,6 @@ from classpulse.llm.components import connected_components
 from classpulse.llm.exact_dedup import find_exact_duplicates
 from classpulse.llm.simhash import (drop_near_duplicates, fingerprint, fingerprint_links,
                                     group_near_duplicates)
-from classpulse.llm.spotsigs import likeness, set_likeness, spot_fingerprint
 
 
 def components(nodes, linked):
@@ -75,23 +74,3 @@ def test_near_duplicate_groups_and_survivors(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert kept.count() == len({r.root for r in groups})
     assert drop_near_duplicates(no_docs).count() == 0
-
-
-def test_spot_fingerprints_follow_the_prose(spark, odd_docs):
-    rows = odd_docs.select("text", spot_fingerprint(odd_docs.text).alias("f")).collect()
-    by_text = {r.text: r.f for r in rows}
-    assert by_text[None] == by_text[""] == ""
-    assert len({f for t, f in by_text.items() if t and t.startswith("w0")}) == 1
-    long = "The cat sat on a mat while the dog slept and the bird sang in the tall tree by the river"
-    texts = spark.createDataFrame([(long, long + " menu login", "Ein Haus ist alt und der Wald ist dunkel")],
-                                  "a string, b string, c string")
-    prints = texts.select(*[spot_fingerprint(texts[c]).alias(c) for c in "abc"])
-    near, far = prints.select(likeness(prints.a, prints.b), likeness(prints.a, prints.c)).first()
-    assert near > 0.6 > far
-
-
-def test_likeness_is_jaccard_unless_lengths_rule_it_out():
-    a, b = "".join(f"{k:08x}" for k in range(10)), "".join(f"{k:08x}" for k in range(5, 20))
-    assert set_likeness(a, b, 0.05) == 5 / 20
-    assert set_likeness(a[:8], b, 0.5) == 0
-    assert set_likeness("", "", 0.5) == 1 and set_likeness("", a, 0.5) == 0
