@@ -120,10 +120,13 @@ def compared_sets(sets: DataFrame, least: float, block: int) -> DataFrame:
             .mapInArrow(compare_blocks(least), FOUND))
 
 
-def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
+def similar_documents(docs: DataFrame, least: float = 0.7, id_col: str = "doc_id",
                       text_col: str = "text", chain: int = 2, block: int = 128) -> DataFrame:
     """Find near-copies: documents whose signature sets have a Jaccard similarity of ``least``.
 
+    Signatures are fewer than word shingles, so their likeness varies more: the default finds
+    texts that share 0.8 of their five-word shingles, and many that share 0.6.
+
     Returns one row per input row: ``doc_id``, ``class_id``, the smallest id that a chain of
     near-copies leads to, its own included, and ``links``, the number of other rows that are
     near-copies of this one. Texts without words, null ones included, are copies of each
