@@ -7,9 +7,11 @@ the set of signatures follows the prose. Which words are common is learned from
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,41 +21,66 @@ WORD = re.compile(r"\w+")
 HASH_DIGITS = 8
 # Content words without an anchor after which one word in four counts as an anchor.
 LONGEST_GAP = 6
+# Different words whose sums a task keeps before it hands them on.
+WORDS_HELD = 200_000
 
 
-def learn_anchors(docs: DataFrame, text_col: str = "text", sample: int = 2000,
-                  least_share: float = 0.01, covered: float = 0.1) -> frozenset[str]:
-    """The common words of every language in ``docs``, from about ``sample`` different texts.
+def _word_shares(anchors: Collection[str], covered: float):
+    """Adds up words' shares of the texts of which ``anchors`` make up less than ``covered``.
+
+    The row without a word counts these texts. A text counts by its ``weight``.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share: dict[str, float] = defaultdict(float)
+        texts: dict[str, float] = defaultdict(float)
+
+        def found() -> pa.RecordBatch:
+            rows = pa.record_batch([pa.array(share.keys(), pa.string()), pa.array(share.values(), pa.float64()),
+                                    pa.array(texts.values(), pa.float64())], names=["word", "share", "texts"])
+            share.clear()
+            texts.clear()
+            return rows
+
+        for batch in batches:
+            for text, weight in zip(batch["text"], batch["weight"].to_pylist()):
+                words = WORD.findall(text.as_py().lower())
+                if not words or (anchors and sum(map(anchors.__contains__, words)) >= covered * len(words)):
+                    continue
+                for word, count in (("", len(words)), *Counter(words).items()):
+                    share[word] += weight * count / len(words)
+                    texts[word] += weight
+                if len(share) > WORDS_HELD:
+                    yield found()
+        yield found()
+    return add_up
+
+
+def learn_anchors(docs: DataFrame, text_col: str = "text", least_share: float = 0.01,
+                  covered: float = 0.1) -> frozenset[str]:
+    """The common words of every language in ``docs``, from all its different texts.
 
     A word is common if it makes up ``least_share`` of a text on average and is in more than two. Texts of which these
     words make up less than ``covered`` are in another language, or none: the search goes on
     among them until it finds no more words, so a language's share of the corpus hardly matters.
-    Groups of fewer than 1 in 100 sampled texts are left out. Texts are chosen by a hash of
-    their content, so copies count once. An empty table has no common words.
+    Groups of fewer than 1 in 100 texts are left out. The copies of a text count as one. An empty
+    table has no common words.
     """
-    wanted = sample / max(docs.count(), 1)
-    key = F.xxhash64(F.lit("anchors"), text_col)
-    chosen = (docs.where(F.col(text_col).isNotNull() & (F.pmod(key, F.lit(1 << 40)) < wanted * (1 << 40)))
-              .groupBy(key.alias("doc")).agg(F.max(text_col).alias("text")))
-    words = (chosen.select("doc", F.explode(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"(?U)(\w+)"))).alias("word")).groupBy("doc", "word").count())
-    totals = words.groupBy("doc").agg(F.sum("count").alias("total"))
-    shares = words.join(totals, "doc").select(
-        "doc", "word", (F.col("count") / F.col("total")).alias("share")).checkpoint()
-    anchors: set[str] = set()
-    texts = first = shares.select("doc").distinct().count()
-    while texts and texts * 100 >= first:
-        found = {r["word"] for r in shares.groupBy("word")
-                 .agg(F.sum("share").alias("sum"), F.count("*").alias("texts"))
-                 .where((F.col("sum") >= least_share * texts) & (F.col("texts") > 2)).select("word").collect()}
-        if found <= anchors:
-            break
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_key"))
+    copied = texts.groupBy("_key").agg(F.count("*").alias("_copies")).where("_copies > 1").checkpoint()
+    texts = texts.join(copied, "_key", "left").select("text", F.expr("1 / coalesce(_copies, 1)").alias("weight"))
+    anchors: frozenset[str] = frozenset()
+    first = None
+    while True:
+        # Shares add up to one a text, so only so many words can have the least share.
+        top = (texts.mapInArrow(_word_shares(anchors, covered), "word string, share double, texts double")
+               .groupBy("word").agg(F.sum("share").alias("share"), F.round(F.sum("texts"), 3).alias("texts"))
+               .orderBy(F.desc("share"), "word").limit(math.ceil(1 / least_share) + 2).collect())
+        held = next((r["texts"] for r in top if r["word"] == ""), 0)
+        first = first or held
+        found = {r["word"] for r in top if r["word"] and r["share"] >= least_share * held and r["texts"] > 2}
+        if not held or held * 100 < first or found <= anchors:
+            return anchors
         anchors |= found
-        known = F.sum(F.when(F.col("word").isin(list(anchors)), F.col("share")).otherwise(0.0))
-        others = shares.groupBy("doc").agg(known.alias("known")).where(F.col("known") < covered)
-        shares = shares.join(others, "doc", "left_semi").checkpoint()
-        texts = shares.select("doc").distinct().count()
-    return frozenset(anchors)
 
 
 def signatures(text: str | None, anchors: Collection[str], chain: int = 2) -> set[str]:

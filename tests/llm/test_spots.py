@@ -83,3 +83,16 @@ def test_similar_documents_of_odd_tables(spark, odd_docs, no_docs):
     assert {r.class_id for r in rows if r.doc_id in (4, 5, 6)} == {4}
     assert {(r.class_id, r.links) for r in rows if r.doc_id is None} == {(None, 1)}
     assert similar_documents(no_docs).count() == 0
+
+
+def test_common_words_are_counted_in_every_text(spark):
+    # Made-up words: five make up just over 1 in 100 words of the texts, five just under.
+    above, below = [f"over{k}" for k in range(5)], [f"under{k}" for k in range(5)]
+    texts = []
+    for n in range(4000):
+        words = [w for k, w in enumerate(above) if (n + 97 * k) % 4000 < 808]
+        words += [w for k, w in enumerate(below) if (n + 389 * k) % 4000 < 792]
+        texts.append((" ".join(["the", "the", *words, *[f"w{n}x{k}" for k in range(18 - len(words))]]),))
+    # Copies of one text count once.
+    docs = spark.createDataFrame(texts + [("only copies here",)] * 3000, "text string")
+    assert learn_anchors(docs) == {"the", *above}
