@@ -64,9 +64,8 @@ def validate_attendance_model(spark: SparkSession, data_dir: str, folds: int = 5
 def estimated_weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly attendance per branch, with estimates for sessions that were never counted."""
     run = ScoringRun(spark, data_dir)
-    current = versions.current_sessions(run.tables.sessions)
-    uncounted = left_out_sessions(run, cleaning.live_sessions(current)
-                                  .where(F.col("head_count").isNull()))
+    uncounted = left_out_sessions(run, versions.current_sessions(
+        run.tables.sessions, cleaning.is_live() & F.col("head_count").isNull() & cleaning.in_window(run.window)))
     estimates = run.full_fit.expected(uncounted.select("branch_id", "week", *MONTH, *CELL),
                                       unknown=None)
     rows = run.modelled.select("branch_id", "week", "head_count").unionByName(
@@ -85,8 +84,8 @@ def estimated_weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame
 def substitute_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How substitutes draw against expectation, beside the instructors they cover for."""
     run = ScoringRun(spark, data_dir)
-    held = versions.current_sessions(run.tables.sessions).where(
-        cleaning.was_held() & F.col("sub_for").isNotNull())
+    held = versions.current_sessions(run.tables.sessions, cleaning.was_held()
+                                     & F.col("sub_for").isNotNull() & cleaning.in_window(run.window))
     covered = left_out_sessions(run, cleaning.drop_missing_counts(held))
     keys = ["branch_id", "covered_instructor"]
     scored = run.full_fit.expected(covered.select(
@@ -113,9 +112,8 @@ def forecast_next_week(spark: SparkSession, data_dir: str,
     tables = read_tables(spark, data_dir)
     known = tables.sessions.where(F.col("updated_at") < wall_clock(next_day))
     run = ScoringRun(spark, data_dir, window, tables=replace(tables, sessions=known))
-    week = (cleaning.live_sessions(versions.current_sessions(known))
-            .where((F.col("start_time") >= wall_clock(next_day))
-                   & (F.col("start_time") < wall_clock(next_day + timedelta(days=7)))))
+    week = versions.current_sessions(known, cleaning.is_live() & (F.col("start_time") >= wall_clock(next_day))
+                                     & (F.col("start_time") < wall_clock(next_day + timedelta(days=7))))
     planned = cleaning.scored_classes(cleaning.with_schedule_columns(week), tables.catalog, tables.rules)
     planned = outliers.prune_rare_outliers(planned, run.voted_out).where(F.col("room_key").isNotNull())
     return run.full_fit.expected(planned, unknown=None).select(
