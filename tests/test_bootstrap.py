@@ -76,3 +76,17 @@ def test_draws_go_down_a_tree_of_any_depth(spark):
         assert all(0.34 < t.count(0) / 3000 < 0.40 for t in times)
         again = bootstrap.draw_sessions(sessions.repartition(7), replicates=5, rows_per_bucket=100, fan_out=fan_out)
         assert sorted(rows) == sorted(again.collect())
+
+
+def test_draws_added_up_as_arrays_equal_a_row_per_replicate(spark):
+    rows = [(f"2026{k % 3}", f"7_{k % 5}", float(k % 4), [(k * r) % 3 for r in range(4)]) for k in range(200)]
+    drawn = spark.createDataFrame(rows, "month string, room_key string, head_count double, draws array<smallint>")
+    keys = ["month", "room_key"]
+    wanted = (bootstrap.weighted_rows(drawn).groupBy("replicate", *keys)
+              .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("head_count")).alias("y")))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = bootstrap.replicate_strata(drawn, keys).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, wanted.collect()))

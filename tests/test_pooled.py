@@ -73,3 +73,18 @@ def test_cuts_reach_every_whole_number():
 def test_no_rows_give_no_groups(spark):
     df = spark.createDataFrame([], "a long, head_count double, _k long, _fits array<double>")
     assert pooled.pooled_statistics(df, ["a"]).count() == 0
+
+
+@pytest.mark.parametrize("rows_in_task", [1_000, 60, 0])
+def test_packs_give_the_statistics_of_their_groups(spark, rows_in_task):
+    rng = np.random.default_rng(5)
+    fits = [[float(x) for x in rng.normal(12, 5, 7)] for _ in range(9)]
+    rows = [(int(pack), int(pack * 10 + rng.integers(3)), int(rng.integers(9)), float(rng.integers(30)),
+             int(rng.integers(1, 4))) for pack in rng.integers(0, 6, 400)]
+    df = spark.createDataFrame(rows, "_pack long, a long, stratum int, head_count double, _k long")
+    shared = spark.createDataFrame(list(enumerate(fits)), "stratum int, _fits array<double>")
+    got = pooled.shared_statistics(df, shared, ["stratum"], ["a"], rows_in_task).collect()
+    wanted = directly([(a, 0, head, times, fits[stratum]) for _, a, stratum, head, times in rows])
+    assert len(got) == len(wanted)
+    for r in got:
+        assert [r[c] for c in pooled.STATISTICS] == pytest.approx(wanted[r["a"]], rel=1e-9)
