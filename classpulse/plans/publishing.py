@@ -70,10 +70,12 @@ def publish_full_fit_week(spark: SparkSession, data_dir: str,
 
 def changed_report_weeks(sessions: DataFrame, window: RunWindow, since: datetime) -> list[str]:
     """Weeks of the window that hold, or held at ``since``, a session saved again after it."""
+    columns = ["session_id", "start_time", "end_time"]
     earlier = sessions.where(F.col("updated_at") < wall_clock(since))
-    changed = versions.current_sessions(sessions).where(F.col("updated_at") >= wall_clock(since))
-    moved_from = versions.current_sessions(earlier).join(
-        changed.select("session_id"), "session_id", "left_semi").select(*changed.columns)
+    changed = versions.current_sessions(
+        sessions, F.col("updated_at") >= wall_clock(since), columns).checkpoint()
+    moved_from = versions.current_sessions(earlier, cleaning.in_window(window), columns).join(
+        changed.select("session_id"), "session_id", "left_semi")
     touched = cleaning.trailing_window(changed.union(moved_from), window)
     return sorted(r["week"] for r in
                   touched.select(week_key("start_time").alias("week")).distinct().collect())
