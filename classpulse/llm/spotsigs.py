@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classpulse.session import stored
+
 WORD = re.compile(r"\w+")
 HASH_DIGITS = 8
 # Content words without an anchor after which one word in four counts as an anchor.
@@ -66,8 +68,12 @@ def learn_anchors(docs: DataFrame, text_col: str = "text", least_share: float =
     table has no common words.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_key"))
-    copied = texts.groupBy("_key").agg(F.count("*").alias("_copies")).where("_copies > 1").checkpoint()
-    texts = texts.join(copied, "_key", "left").select("text", F.expr("1 / coalesce(_copies, 1)").alias("weight"))
+    copied = stored(texts.groupBy("_key").agg(F.count("*").alias("_copies")).where("_copies > 1"), "copied-texts")
+    # One more row per copied text takes its other copies off again, so no search has to look them up.
+    surplus = texts.join(copied, "_key").groupBy("_key").agg(
+        F.any_value("text").alias("text"), (1.0 - F.any_value("_copies")).alias("weight"))
+    texts = texts.select("text", F.lit(1.0).alias("weight")).unionByName(
+        stored(surplus.select("text", "weight"), "surplus-copies"))
     anchors: frozenset[str] = frozenset()
     first = None
     while True:

@@ -96,3 +96,14 @@ def test_common_words_are_counted_in_every_text(spark):
     # Copies of one text count once.
     docs = spark.createDataFrame(texts + [("only copies here",)] * 3000, "text string")
     assert learn_anchors(docs) == {"the", *above}
+
+
+def test_searches_for_common_words_look_up_no_copies(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(t,) for t in made_up_texts(4, 40, 1) * 2], "text string")
+    searched, search = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *args: searched.append(rows) or search(rows, *args))
+    assert learn_anchors(docs) >= {"the", "of", "is", "and"}
+    for rows in searched:
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Join" not in plans and "Exchange" not in plans
