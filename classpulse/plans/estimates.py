@@ -17,6 +17,7 @@ from classpulse.functions.calendar import wall_clock
 from classpulse.operators import cleaning, outliers, versions
 from classpulse.operators.model import CELL, REPLICATE, fit_poisson, model_strata
 from classpulse.plans.scoring import MONTH, ScoringRun
+from classpulse.session import stored
 from classpulse.sources.readers import read_tables
 
 
@@ -35,9 +36,9 @@ def validate_attendance_model(spark: SparkSession, data_dir: str, folds: int = 5
     month or cell occurs in their own fold only are counted but not scored.
     """
     run = ScoringRun(spark, data_dir)
-    counted = (run.modelled.groupBy(
+    counted = stored(run.modelled.groupBy(
         "branch_id", F.pmod("session_id", F.lit(folds)).cast("int").alias("fold"),
-        *MONTH, *CELL, "head_count").agg(F.count("*").alias("k")).checkpoint())
+        *MONTH, *CELL, "head_count").agg(F.count("*").alias("k")), "counted-sessions")
     parts = counted.withColumn("head_count", F.col("head_count") * F.col("k"))
     training = (parts.groupBy("fold", *MONTH, *CELL)
                 .agg(F.sum("k").alias("n"), F.sum("head_count").alias("y"))

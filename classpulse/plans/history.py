@@ -15,6 +15,7 @@ from classpulse.functions.quantiles import approx_median, exact_median
 from classpulse.operators import cleaning, report
 from classpulse.operators.model import CELL, fit_poisson, model_strata
 from classpulse.plans.inputs import current
+from classpulse.session import stored
 
 
 def counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def history_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete case of the history scored by one month-by-cell fit."""
     rows = cleaning.complete_cases(cleaning.with_schedule_columns(
         cleaning.drop_missing_counts(cleaning.live_sessions(current(spark, data_dir)))))
-    rows = rows.select("session_id", "branch_id", "week", "instructor", "head_count",
-                       "month", *CELL).checkpoint(eager=True)
+    rows = stored(rows.select("session_id", "branch_id", "week", "instructor", "head_count",
+                              "month", *CELL), "history-sessions")
     strata = model_strata(rows, ["month"], CELL)
     expected = fit_poisson(strata, ["month"], CELL).expected(strata)
     return (rows.join(expected.select("month", *CELL, "expected"), ["month", *CELL], "left")

@@ -18,7 +18,7 @@ from classpulse.config import DEFAULT_SETTINGS, DEFAULT_WINDOW, RunWindow, Scori
 from classpulse.operators import cleaning, versions
 from classpulse.functions.calendar import wall_clock, week_key
 from classpulse.plans.scoring import ScoringRun
-from classpulse.session import fresh_path
+from classpulse.session import fresh_path, stored
 from classpulse.sources.parts import PartedTable
 from classpulse.sources.readers import read_tables
 from classpulse.sources.report_store import (clear_replaced, read_report, replace_report,
@@ -72,8 +72,8 @@ def changed_report_weeks(sessions: DataFrame, window: RunWindow, since: datetime
     """Weeks of the window that hold, or held at ``since``, a session saved again after it."""
     columns = ["session_id", "start_time", "end_time"]
     earlier = sessions.where(F.col("updated_at") < wall_clock(since))
-    changed = versions.current_sessions(
-        sessions, F.col("updated_at") >= wall_clock(since), columns).checkpoint()
+    changed = stored(versions.current_sessions(
+        sessions, F.col("updated_at") >= wall_clock(since), columns), "changed-sessions")
     moved_from = versions.current_sessions(earlier, cleaning.in_window(window), columns).join(
         changed.select("session_id"), "session_id", "left_semi")
     touched = cleaning.trailing_window(changed.union(moved_from), window)

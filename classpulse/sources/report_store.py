@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classpulse.session import stored
 from classpulse.sources.parts import CHANGES, WHOLE, PartedTable
 
 
@@ -22,7 +23,7 @@ class EmptyReportError(RuntimeError):
 
 
 def _materialise(rows: DataFrame, what: str) -> DataFrame:
-    rows = rows.checkpoint(eager=True)
+    rows = stored(rows, "report-rows")
     if rows.isEmpty():
         raise EmptyReportError(f"refusing to write an empty {what}; the store is unchanged")
     return rows
@@ -48,7 +49,7 @@ def replace_weeks(report: DataFrame, store: str | PartedTable, weeks: Sequence[s
     error is raised if no week has any row.
     """
     rows = report.where(F.col("week").isin(list(weeks)))
-    rows = rows.checkpoint(eager=True) if allow_empty else _materialise(
+    rows = stored(rows, "report-rows") if allow_empty else _materialise(
         rows, f"report for weeks {list(weeks)}")
     filled = {r["week"] for r in rows.select("week").distinct().collect()}
     emptied = report.sparkSession.createDataFrame(

@@ -1,14 +1,19 @@
 """Laws of the scoring stages on the smallest sample."""
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from classpulse.operators import bias
 from classpulse.plans import modelling
 from classpulse.plans.scoring import ScoringRun
+from classpulse.session import shared_root
+from classpulse.sources.readers import SessionTables
 from classpulse.sources.report_store import EmptyReportError, read_report, replace_report
-from classpulse.sources.schemas import REPORT_SCHEMA
-from tests.helpers import canonical
+from classpulse.sources.schemas import CATALOG_SCHEMA, HOLIDAY_SCHEMA, REPORT_SCHEMA, RULES_SCHEMA
+from tests.helpers import canonical, session_rows
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +146,19 @@ def test_interval_and_range_equal_those_of_the_report(spark, small_dir):
         rows = job(spark, small_dir)
         assert rows.columns == keys + values
         assert canonical(rows.toPandas(), keys + values) == canonical(scores, keys + values)
+
+
+def test_stored_stages_take_little_room(spark):
+    def held():
+        root = shared_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+    one = session_rows(spark, [{"start_time": datetime(2026, 12, 8, 9), "end_time": datetime(2026, 12, 8, 10),
+                                "updated_at": datetime(2026, 12, 8, 11), "start_hour": 9, "weekday": "Tuesday",
+                                "branch_id": 1, "classroom": "A", "class_name": "Yoga", "head_count": 5.0}])
+    sessions = one.drop("session_id").crossJoin(spark.range(20_000).withColumnRenamed("id", "session_id"))
+    tables = SessionTables(sessions, spark.createDataFrame([], CATALOG_SCHEMA),
+                           spark.createDataFrame([], RULES_SCHEMA), spark.createDataFrame([], HOLIDAY_SCHEMA))
+    before = held()
+    assert ScoringRun(spark, "", tables=tables).clean.count() == 20_000
+    assert held() - before < 20_000 * 20
