@@ -54,8 +54,8 @@ def replace_weeks(report: DataFrame, store: str | PartedTable, weeks: Sequence[s
     filled = {r["week"] for r in rows.select("week").distinct().collect()}
     emptied = report.sparkSession.createDataFrame(
         [(w,) for w in weeks if w not in filled], "week string")
-    stored = rows.unionByName(emptied, allowMissingColumns=True)
-    _parts(report.sparkSession, store).write(stored, CHANGES, "week")
+    replaced = rows.unionByName(emptied, allowMissingColumns=True)
+    _parts(report.sparkSession, store).write(replaced, CHANGES, "week")
     return rows
 
 
