@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterator
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,38 +27,92 @@ HASH_DIGITS = 8
 LONGEST_GAP = 6
 # Different words whose sums a task keeps before it hands them on.
 WORDS_HELD = 200_000
+# Words of texts that are counted together.
+WORDS_AT_ONCE = 100_000
 
 
-def _word_shares(anchors: Collection[str], covered: float):
+def _added(places: dict[str, int], sums: np.ndarray, words: list[str], sizes: list[int],
+           weights: list[float], count_texts: bool) -> np.ndarray:
+    """``sums`` with these texts: for each word its shares of them and, if asked for, how many it is in."""
+    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+    weight, width = np.array(weights), len(places)
+    now = np.zeros((2, width))
+    now[0] = np.bincount(at, np.repeat(weight / sizes, sizes), width)
+    if count_texts:
+        pairs = np.unique(np.repeat(np.arange(len(sizes)), sizes) * width + at)
+        now[1] = np.bincount(pairs % width, weight[pairs // width], width)
+    now[:, :sums.shape[1]] += sums
+    return now
+
+
+def _word_shares(anchors: Collection[str], covered: float, left_out: float = 0.0):
     """Adds up words' shares of the texts of which ``anchors`` make up less than ``covered``.
 
-    The row without a word counts these texts. A text counts by its ``weight``.
+    A text counts by its ``weight``. ``read`` is the number of texts that a row sums up; the row
+    without a word is about all of them. Words that make up less than ``left_out`` of the texts of a
+    row are left out, unless some have other weights than 1, and ``texts`` is then not worked out.
     """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share: dict[str, float] = defaultdict(float)
-        texts: dict[str, float] = defaultdict(float)
+        places: dict[str, int] = defaultdict(count().__next__)
+        sums, read, held, plain = np.zeros((2, 0)), 0, 0.0, True
+        words, sizes, weights = [], [], []
 
         def found() -> pa.RecordBatch:
-            rows = pa.record_batch([pa.array(share.keys(), pa.string()), pa.array(share.values(), pa.float64()),
-                                    pa.array(texts.values(), pa.float64())], names=["word", "share", "texts"])
-            share.clear()
-            texts.clear()
-            return rows
+            kept = np.flatnonzero(sums[0] >= left_out * read) if left_out and plain else np.arange(len(places))
+            names = pa.array(places, pa.string()).take(pa.array(kept))
+            return pa.record_batch([
+                pa.concat_arrays([pa.array([""]), names]), pa.array(np.r_[held, sums[0][kept]]),
+                pa.array(np.r_[held, sums[1][kept]]), pa.array(np.full(len(kept) + 1, read))],
+                names=["word", "share", "texts", "read"])
 
         for batch in batches:
             for text, weight in zip(batch["text"], batch["weight"].to_pylist()):
-                words = WORD.findall(text.as_py().lower())
-                if not words or (anchors and sum(map(anchors.__contains__, words)) >= covered * len(words)):
+                more = WORD.findall(text.as_py().lower())
+                if not more or (anchors and sum(map(anchors.__contains__, more)) >= covered * len(more)):
                     continue
-                for word, count in (("", len(words)), *Counter(words).items()):
-                    share[word] += weight * count / len(words)
-                    texts[word] += weight
-                if len(share) > WORDS_HELD:
-                    yield found()
+                words += more
+                sizes.append(len(more))
+                weights.append(weight)
+                read, held, plain = read + 1, held + weight, plain and weight == 1
+                if len(words) >= WORDS_AT_ONCE:
+                    sums = _added(places, sums, words, sizes, weights, not left_out)
+                    words, sizes, weights = [], [], []
+                    if len(places) > WORDS_HELD:
+                        yield found()
+                        places = defaultdict(count().__next__)
+                        sums, read, held, plain = np.zeros((2, 0)), 0, 0.0, True
+        if words:
+            sums = _added(places, sums, words, sizes, weights, not left_out)
         yield found()
     return add_up
 
 
+def _common_words(texts: DataFrame, anchors: Collection[str], covered: float,
+                  least_share: float) -> tuple[float, set[str]]:
+    """How many texts ``anchors`` don't cover, and the common words of these.
+
+    Tasks first leave out words that are rare among their texts. What those could add to a word is
+    known, and only where it could decide whether a word is common, all words are counted.
+    """
+    # Shares add up to one a text, so only so many words can have the least share.
+    most = math.ceil(1 / least_share) + 2
+    for left_out in (least_share / 20, 0.0):
+        top = (texts.mapInArrow(_word_shares(anchors, covered, left_out),
+                                "word string, share double, texts double, read long")
+               .groupBy("word").agg(F.sum("share").alias("share"), F.round(F.sum("texts"), 3).alias("texts"),
+                                    F.sum("read").alias("read"))
+               .orderBy(F.col("word") != "", F.desc(F.col("share") - left_out * F.col("read")), "word")
+               .limit(most + 1).collect())
+        held, read = next(((r["texts"], r["read"]) for r in top if r["word"] == ""), (0, 0))
+        least = least_share * held
+        common = {r["word"] for r in top if r["word"] and r["share"] >= least and (left_out or r["texts"] > 2)}
+        possible = {r["word"] for r in top if r["word"] and r["share"] + left_out * (read - r["read"]) >= least}
+        # A word that makes up more than two texts is in more than two.
+        if not held or (least > 2 and common == possible and len(possible) < most):
+            break
+    return held, common
+
+
 def learn_anchors(docs: DataFrame, text_col: str = "text", least_share: float = 0.01,
                   covered: float = 0.1) -> frozenset[str]:
     """The common words of every language in ``docs``, from all its different texts.
@@ -77,13 +133,8 @@ def learn_anchors(docs: DataFrame, text_col: str = "text", least_share: float =
     anchors: frozenset[str] = frozenset()
     first = None
     while True:
-        # Shares add up to one a text, so only so many words can have the least share.
-        top = (texts.mapInArrow(_word_shares(anchors, covered), "word string, share double, texts double")
-               .groupBy("word").agg(F.sum("share").alias("share"), F.round(F.sum("texts"), 3).alias("texts"))
-               .orderBy(F.desc("share"), "word").limit(math.ceil(1 / least_share) + 2).collect())
-        held = next((r["texts"] for r in top if r["word"] == ""), 0)
+        held, found = _common_words(texts, anchors, covered, least_share)
         first = first or held
-        found = {r["word"] for r in top if r["word"] and r["share"] >= least_share * held and r["texts"] > 2}
         if not held or held * 100 < first or found <= anchors:
             return anchors
         anchors |= found
@@ -114,6 +165,11 @@ def signatures(text: str | None, anchors: Collection[str], chain: int = 2) -> se
             for anchor, at in spots}
 
 
+def text_fingerprint(text: str | None, anchors: Collection[str], chain: int = 2) -> str:
+    """The text's signatures in order, as one string."""
+    return "".join(sorted(signatures(text, anchors, chain)))
+
+
 def signature_set(fingerprint: str) -> set[str]:
     return {fingerprint[at:at + HASH_DIGITS] for at in range(0, len(fingerprint), HASH_DIGITS)}
 
@@ -131,8 +187,7 @@ def spot_fingerprint(text: Column, anchors: Collection[str], chain: int = 2) ->
     """A text's fingerprint: its signatures in order, as one string (empty without words)."""
     @F.arrow_udf("string")
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array(("".join(sorted(signatures(t.as_py(), anchors, chain))) for t in texts),
-                        pa.string())
+        return pa.array((text_fingerprint(t.as_py(), anchors, chain) for t in texts), pa.string())
 
     return compute(text)
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from classpulse.llm.spot_join import similar_documents
-from classpulse.llm.spotsigs import (learn_anchors, likeness, set_likeness, signatures,
+from classpulse.llm.spotsigs import (_common_words, _word_shares, learn_anchors, likeness, set_likeness, signatures,
                                      spot_fingerprint)
 from tests.llm.test_duplicates import components
 
@@ -107,3 +107,18 @@ def test_searches_for_common_words_look_up_no_copies(spark, monkeypatch, capsys)
         rows.explain()
     plans = capsys.readouterr().out
     assert "Physical Plan" in plans and "Join" not in plans and "Exchange" not in plans
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_tasks_hand_on_only_words_that_may_be_common(spark, copies):
+    # Made-up words: "here" is common in half of the parts only, every other word is in one text.
+    texts = [(f"the {'here' if n < 500 else f'x{n}'} " + " ".join(f"w{n}x{k}" for k in range(48)), 1.0)
+             for n in range(1000)]
+    texts = [t for t in texts for _ in range(copies)] + [(t, 1.0 - copies) for t, _ in texts if copies > 1]
+    rows = spark.createDataFrame(texts, "text string, weight double").coalesce(4)
+    assert _common_words(rows, frozenset(), 0.1, 0.0099) == (1000, {"the", "here"})
+    assert _common_words(rows, frozenset(), 0.1, 0.0101) == (1000, {"the"})
+    if copies == 1:
+        sums = rows.mapInArrow(_word_shares(frozenset(), 0.1, 0.0005),
+                               "word string, share double, texts double, read long")
+        assert {r.word for r in sums.collect()} == {"", "the", "here"}
