@@ -25,10 +25,10 @@ WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 # it may start a contraction such as 's, which the tokenizer splits differently.
 MARKS = r"[!-&(-/:-@\[-`{-~]*"
 PARTS = rf"\A(?P<a> ?\pL+)(?P<b>{MARKS})(?:(?P<c>\n)(?P<d>\pL+)(?P<e>{MARKS}))?\z"
-# Pieces remembered per Python worker, about 50 MB.
-MAX_REMEMBERED = 1_000_000
+# Pieces remembered per Python worker. Looking pieces up takes several times the memory that they fill.
+MAX_REMEMBERED = 250_000
 # Bytes of text encoded at once; working memory is about twelve times that.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 # Encodings held at once while new pieces are encoded.
 ENCODE_SLICE = 20_000
 
@@ -80,6 +80,8 @@ class TextEncoder:
             to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES)))
             out += self._encode(pc.fill_null(texts.slice(at, to - at), "").cast(pa.string()))
             at = to
+            # Workers live on through later stages, whose tasks need the memory.
+            pa.default_memory_pool().release_unused()
         return out
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ import pytest
 
 from classpulse.llm import packing, records
 from classpulse.llm.token_counts import encoded_lengths, length_histogram
-from classpulse.llm.tokens import default_tokenizer, text_encoder
+from classpulse.llm.tokens import TextEncoder, default_tokenizer, text_encoder
 
 
 def plain_ids(texts):
@@ -23,6 +23,14 @@ def test_encoder_equals_plain_tokenizer():
     assert [m.tolist() for m in made] == plain_ids(texts)
 
 
+def test_encoder_keeps_little_between_tasks():
+    encoder = TextEncoder(default_tokenizer())
+    for start in range(0, 800_000, 200_000):  # made-up words, each of them new
+        encoder.encode(pa.array([" ".join(f"w{k}" for k in range(n, n + 500)) for n in range(start, start + 200_000, 500)]))
+    held = [encoder.pieces, encoder.ids.flat, encoder.ids.lengths, encoder.ids.starts]
+    assert sum(part.nbytes for part in held) < 10_000_000
+
+
 def test_histogram_answers_every_limit(spark, odd_docs, no_docs):
     lengths = np.array([len(x) for x in plain_ids([r.text for r in odd_docs.collect()])])
     rows = length_histogram(encoded_lengths(odd_docs, default_tokenizer())).collect()
