@@ -23,6 +23,15 @@ def test_wanted_states_are_those_of_all_current_sessions(spark):
     assert {(r.session_id, r.version) for r in few.collect()} == {(1, 3), (3, 2)}
 
 
+def test_wanted_versions_are_dealt_out_before_they_are_put_in_order(spark):
+    few = current_sessions(session_rows(spark, VERSIONS), F.expr(HELD), versions_in_task=2)
+    steps = few._jdf.queryExecution().sparkPlan().toString().splitlines()
+    dealt = next(k for k, step in enumerate(steps) if "Exchange" in step or "Repartition" in step)
+    assert ", 4)" in steps[dealt] or ", 4," in steps[dealt]
+    assert not any("Sort" in step or "WindowGroupLimit" in step for step in steps[dealt:])
+    assert {(r.session_id, r.version) for r in few.collect()} == {(1, 3), (3, 2)}
+
+
 def test_unwanted_versions_still_supersede_others(spark):
     times = [datetime(2026, 12, day) for day in (1, 5, 5, 2, 3, 4, 9)]
     sessions = session_rows(spark, [{**v, "updated_at": t} for v, t in zip(VERSIONS, times)])
