@@ -90,3 +90,18 @@ def test_draws_added_up_as_arrays_equal_a_row_per_replicate(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(map(tuple, got)) == sorted(map(tuple, wanted.collect()))
+
+
+def test_sums_of_draws_may_exceed_what_a_shuffled_row_holds(spark):
+    rows = [("202601", "7_1", 2.0, [100, 0, k % 2]) for k in range(50)]
+    drawn = spark.createDataFrame(rows, "month string, room_key string, head_count double, draws array<smallint>")
+    got = bootstrap.replicate_strata(drawn.coalesce(1), ["month", "room_key"]).collect()
+    assert sorted((r.replicate, r.sessions, r.head_count_total) for r in got) == [(0, 5000, 10000.0), (2, 25, 50.0)]
+
+
+def test_columns_carried_beside_the_draws_stay_with_their_session(spark):
+    rows = sessions(spark, 700).withColumn("room", F.concat(F.lit("room "), "session_id"))
+    plain = bootstrap.draw_sessions(rows, replicates=3, rows_per_bucket=100).collect()
+    carried = bootstrap.draw_sessions(rows, replicates=3, rows_per_bucket=100, carry=["room"]).collect()
+    assert {r.session_id: r.draws for r in carried} == {r.session_id: r.draws for r in plain}
+    assert all(r.room == f"room {r.session_id}" for r in carried)
